@@ -1,4 +1,4 @@
-"""Strict JSON documents and the kinds of their values.
+"""Strict JSON documents and the kinds of their values, as SQL expression text.
 
 A record body is parsed once into a struct whose fields are ``VARIANT``
 values. That keeps the three states the mapping must tell apart: a key that
@@ -10,10 +10,8 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 from .. import vocab
+from .sql import q
 
 CORRUPT = "_corrupt_record"
 
@@ -31,13 +29,23 @@ PARSE_OPTIONS = {
     "allowBackslashEscapingAnyCharacter": "false",
 }
 
+# A list element: its kind, its text and the datatype of its literal.
+ELEMENT_TYPE = "struct<kind:string,text:string,datatype:string>"
+VALUES_TYPE = f"array<{ELEMENT_TYPE}>"
+
 
 def document_schema(fields: Iterable[str]) -> str:
     cols = ", ".join(f"`{name}`: VARIANT" for name in fields)
     return f"struct<{cols}, `{CORRUPT}`: STRING>"
 
 
-def is_single_value(body: Column) -> Column:
+def parse_sql(body: str, fields: Iterable[str] = vocab.READ_FIELDS) -> str:
+    """``from_json`` of the body into a struct of ``VARIANT`` fields plus the corrupt-record text."""
+    opts = ", ".join(f"{q(k)}, {q(v)}" for k, v in PARSE_OPTIONS.items())
+    return f"from_json({body}, {q(document_schema(fields))}, map({opts}))"
+
+
+def single_value_sql(body: str, digest: str) -> str:
     """True when the text is exactly one JSON value with only white space around it.
 
     The parser stops after the first value, so trailing text goes unseen.
@@ -46,76 +54,48 @@ def is_single_value(body: Column) -> Column:
     first value: any other tail would shift, hide or break that element,
     and no body can contain its own hash.
     """
-    digest = F.md5(body)
-    wrapped = F.concat(F.lit("["), body, F.lit(',"'), digest, F.lit('"]'))
-    return F.coalesce(F.get_json_object(wrapped, "$[1]") == digest, F.lit(False))
-
-
-def parse_document(body: Column, fields: Iterable[str] = vocab.READ_FIELDS) -> Column:
-    """Struct ``<malformed BOOLEAN, doc STRUCT<field: VARIANT ...>>`` for one body.
-
-    ``malformed`` is null for a null body, true unless the body is one
-    strict JSON object, else false; ``doc`` is null unless it is false.
-    """
-    fields = tuple(fields)
-    parsed = F.from_json(body, document_schema(fields), PARSE_OPTIONS)
-    bad = parsed.isNull() | parsed[CORRUPT].isNotNull() | ~is_single_value(body)
-    malformed = F.when(body.isNull(), F.lit(None).cast("boolean")).otherwise(bad)
-    doc = F.struct(*[parsed[name].alias(name) for name in fields])
-    return F.struct(malformed.alias("malformed"),
-                    F.when(malformed == F.lit(False), doc).alias("doc"))
+    wrapped = f"concat('[', {body}, ',\"', {digest}, '\"]')"
+    return f"coalesce(get_json_object({wrapped}, '$[1]') = {digest}, false)"
 
 
-def value_kind(v: Column) -> Column:
+def value_kind_sql(v: str, as_array: str) -> str:
     """Kind of a JSON member: absent, null, string, number, boolean, array or object."""
-    schema = F.schema_of_variant(v)
-    return (F.when(v.isNull(), "absent")
-            .when(F.is_variant_null(v), "null")
-            .when(F.try_variant_get(v, "$", "array<variant>").isNotNull(), "array")
-            .when(schema == "STRING", "string")
-            .when(schema == "BOOLEAN", "boolean")
-            .when(schema.startswith("OBJECT"), "object")
-            .otherwise("number"))
+    return (f"CASE WHEN {v} IS NULL THEN 'absent' WHEN is_variant_null({v}) THEN 'null' "
+            f"WHEN {as_array} IS NOT NULL THEN 'array' "
+            f"ELSE CASE schema_of_variant({v}) WHEN 'STRING' THEN 'string' WHEN 'BOOLEAN' THEN 'boolean' "
+            f"ELSE CASE WHEN schema_of_variant({v}) LIKE 'OBJECT%' THEN 'object' ELSE 'number' END END END")
 
 
-def element_kind(e: Column) -> Column:
+def element_kind_sql(e: str) -> str:
     """Kind of a list element: string, integer, double, boolean, null, array or object."""
-    schema = F.schema_of_variant(e)
-    return (F.when(e.isNull() | (schema == "VOID"), "null")
-            .when(schema == "STRING", "string")
-            .when(schema.isin("BIGINT", "INT", "SMALLINT", "TINYINT"), "integer")
-            .when(schema == "BOOLEAN", "boolean")
-            .when(schema.startswith("ARRAY"), "array")
-            .when(schema.startswith("OBJECT"), "object")
-            .otherwise("double"))
+    return (f"CASE WHEN {e} IS NULL THEN 'null' ELSE CASE schema_of_variant({e}) "
+            "WHEN 'VOID' THEN 'null' WHEN 'STRING' THEN 'string' WHEN 'BIGINT' THEN 'integer' "
+            "WHEN 'INT' THEN 'integer' WHEN 'SMALLINT' THEN 'integer' WHEN 'TINYINT' THEN 'integer' "
+            "WHEN 'BOOLEAN' THEN 'boolean' "
+            f"ELSE CASE WHEN schema_of_variant({e}) LIKE 'ARRAY%' THEN 'array' "
+            f"WHEN schema_of_variant({e}) LIKE 'OBJECT%' THEN 'object' ELSE 'double' END END END")
 
 
-def element(e: Column) -> Column:
+def element_sql(e: str, kind: str) -> str:
     """A list element as ``struct<kind, text, datatype>``.
 
     ``text`` is the string itself for a string, else the element's JSON text
     (``1931``, ``true``, ``null``). ``datatype`` is the XML Schema type an
     RDF literal of the value carries: null for strings, integer, double or
-    boolean for numbers and booleans, null for the kinds that are not literals.
+    boolean for numbers and booleans, null for kinds that are not literals.
     """
-    kind = element_kind(e)
-    text = F.when(kind == "string", e.cast("string")).otherwise(F.coalesce(F.to_json(e), F.lit("null")))
-    datatype = (F.when(kind == "integer", F.lit(vocab.XSD_INTEGER))
-                .when(kind == "double", F.lit(vocab.XSD_DOUBLE))
-                .when(kind == "boolean", F.lit(vocab.XSD_BOOLEAN)))
-    return F.struct(kind.alias("kind"), text.alias("text"), datatype.cast("string").alias("datatype"))
+    text = f"CASE WHEN {kind} = 'string' THEN CAST({e} AS STRING) ELSE coalesce(to_json({e}), 'null') END"
+    datatype = (f"CASE {kind} WHEN 'integer' THEN {q(vocab.XSD_INTEGER)} WHEN 'double' THEN {q(vocab.XSD_DOUBLE)} "
+                f"WHEN 'boolean' THEN {q(vocab.XSD_BOOLEAN)} END")
+    return f"named_struct('kind', {kind}, 'text', {text}, 'datatype', {datatype})"
 
 
-def list_elements(v: Column, kind: Column) -> Column:
+def list_elements_sql(v: str, kind: str, as_array: str) -> str:
     """Elements of a list member in order; a bare string counts as a one-element list.
 
     Null for the other kinds (absent, null, number, boolean, object).
     """
-    as_array = F.try_variant_get(v, "$", "array<variant>")
-    return (F.when(kind == "array", F.transform(as_array, element))
-            .when(kind == "string", F.array(element(v))))
-
-
-def string_value(v: Column, kind: Column) -> Column:
-    """The text of a string member, else null."""
-    return F.when(kind == "string", v.cast("string"))
+    tagged = f"transform({as_array}, e -> named_struct('e', e, 'k', {element_kind_sql('e')}))"
+    from_array = f"transform({tagged}, x -> {element_sql('x.e', 'x.k')})"
+    from_string = f"array({element_sql(v, chr(39) + 'string' + chr(39))})"
+    return f"CASE {kind} WHEN 'array' THEN {from_array} WHEN 'string' THEN {from_string} END"

@@ -1,4 +1,4 @@
-"""RDF terms and triples as columns.
+"""RDF terms and triples as SQL expression text.
 
 A triple is ``struct<subject, predicate, object, object_kind, datatype>``:
 IRIs are written in full, blank nodes as ``_:label`` and literals as their
@@ -12,6 +12,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from .sql import q
+
 TRIPLE = T.StructType([
     T.StructField("subject", T.StringType()),
     T.StructField("predicate", T.StringType()),
@@ -21,40 +23,33 @@ TRIPLE = T.StructType([
 ])
 TRIPLES = T.ArrayType(TRIPLE)
 TRIPLE_FIELDS = tuple(f.name for f in TRIPLE.fields)
+TRIPLES_SQL = "array<struct<subject:string,predicate:string,object:string,object_kind:string,datatype:string>>"
+NULL_STRING = "CAST(NULL AS STRING)"
 
 
-def _c(value) -> Column:
-    return value if isinstance(value, Column) else F.lit(value)
-
-
-def triple(subject, predicate, obj, object_kind: str, datatype=None) -> Column:
-    return F.struct(
-        _c(subject).cast("string").alias("subject"),
-        _c(predicate).cast("string").alias("predicate"),
-        _c(obj).cast("string").alias("object"),
-        F.lit(object_kind).alias("object_kind"),
-        _c(datatype).cast("string").alias("datatype"),
-    )
+def triple(subject: str, predicate: str, obj: str, object_kind: str, datatype: str = NULL_STRING) -> str:
+    """SQL for one triple; terms are SQL expressions (quote constants with :func:`sql.q`)."""
+    return (f"named_struct('subject', {subject}, 'predicate', {predicate}, 'object', {obj}, "
+            f"'object_kind', {q(object_kind)}, 'datatype', {datatype})")
 
 
-def iri_triple(subject, predicate, obj) -> Column:
+def iri_triple(subject: str, predicate: str, obj: str) -> str:
     return triple(subject, predicate, obj, "iri")
 
 
-def bnode_triple(subject, predicate, obj) -> Column:
+def bnode_triple(subject: str, predicate: str, obj: str) -> str:
     return triple(subject, predicate, obj, "bnode")
 
 
-def literal_triple(subject, predicate, text, datatype=None) -> Column:
+def literal_triple(subject: str, predicate: str, text: str, datatype: str = NULL_STRING) -> str:
     return triple(subject, predicate, text, "literal", datatype)
 
 
-def triples(*items: Column) -> Column:
-    return F.array(*items).cast(TRIPLES)
+def triples(*items: str) -> str:
+    return f"CAST(array({', '.join(items)}) AS {TRIPLES_SQL})"
 
 
-def no_triples() -> Column:
-    return F.array().cast(TRIPLES)
+NO_TRIPLES = f"CAST(array() AS {TRIPLES_SQL})"
 
 
 def record_hash(record_id: Column, body: Column) -> Column:
@@ -67,14 +62,12 @@ def record_hash(record_id: Column, body: Column) -> Column:
     return F.md5(F.concat(key, F.lit("\n"), F.coalesce(body, F.lit(""))))
 
 
-def bnode(record_hash_col: Column, role: str, position: Column | None = None) -> Column:
-    """Blank-node label ``_:b<hash>_<role>[<position>]``.
+def bnode(record_hash: str, role: str, position: str | None = None) -> str:
+    """SQL for the blank-node label ``_:b<hash>_<role>[<position>]``.
 
     Unique across records because the hash identifies the record, unique
     within it because role and position identify the node, and the same on
     every run because nothing random enters it.
     """
-    parts = [F.lit("_:b"), record_hash_col, F.lit("_" + role)]
-    if position is not None:
-        parts.append(position.cast("string"))
-    return F.concat(*parts)
+    pos = f", CAST({position} AS STRING)" if position is not None else ""
+    return f"concat('_:b', {record_hash}, {q('_' + role)}{pos})"

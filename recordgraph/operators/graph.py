@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions import terms as T
 from . import records as R
+from ..functions.sql import col
 from .rules import CATALOGUE_MAPPING, RecordTerms, Rule
 
 MAPPED_COLUMNS = ("record_hash", "error_code", "error_field", "error_message",
@@ -33,19 +34,18 @@ def map_records(df: DataFrame, mapping: Sequence[Rule] = CATALOGUE_MAPPING, body
     """
     prepared = R.prepare_records(df, body_col)
     rid = T.record_hash(F.col(id_col).cast("string") if id_col else F.lit(None).cast("string"), F.col(body_col))
-    ok = F.col("error_code").isNull()
-    thumb = F.when(ok & (R.kind_col("reference_image_md5") == "string"), R.thumbnail_iri_col())
+    ok = "error_code IS NULL"
     prepared = prepared.select(
         "*", rid.alias("record_hash"),
-        F.when(F.col("error_code").isNotNull(),
-               F.concat(F.col("error_code"), F.lit(": "), F.col("error_field"))).alias("error_message"),
-        F.when(ok, F.col("_string_url_item")).alias("url_item"),
-        thumb.alias("thumb_iri"),
-        F.when(ok, R.provider_label_col()).alias("provider_label"))
-    terms = RecordTerms(F.col("record_hash"))
-    union = F.array_distinct(F.concat(*[rule.build(terms) for rule in mapping]))
-    graph = F.when(ok, union).cast(T.TRIPLES)
-    return R.drop_internal(prepared.select("*", graph.alias("graph")))
+        col("CASE WHEN error_code IS NOT NULL THEN concat(error_code, ': ', error_field) END", "error_message"),
+        col(f"CASE WHEN {ok} THEN _string_url_item END", "url_item"),
+        col(f"CASE WHEN {ok} AND _kind_reference_image_md5 = 'string' THEN {R.THUMBNAIL_SQL} END", "thumb_iri"),
+        col(f"CASE WHEN {ok} THEN {R.provider_label_sql()} END", "provider_label"))
+    terms = RecordTerms("record_hash")
+    union = f"array_distinct(concat({', '.join(rule.build(terms) for rule in mapping)}))"
+    # Behind a generator, so filters on the graph never build it twice.
+    graph = F.expr(f"inline(array(named_struct('graph', CASE WHEN {ok} THEN {union} END)))")
+    return R.drop_internal(prepared.select("*", graph))
 
 
 def map_rule(df: DataFrame, rule: Rule, body_col: str = "body", id_col: str | None = None) -> DataFrame:

@@ -29,6 +29,9 @@ def build_session(master: str | None = None, app_name: str = "recordgraph",
         "spark.sql.adaptive.skewJoin.enabled": "true",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
     }
+    if master and master.startswith("local"):
+        # In local mode the driver JVM runs every task, so it needs the heap.
+        settings["spark.driver.memory"] = "8g"
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
