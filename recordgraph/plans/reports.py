@@ -13,6 +13,7 @@ import unicodedata
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from .. import vocab
 from ..operators import graph as G
@@ -108,7 +109,7 @@ def field_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
         "collection_id", "field", "n_rows", "n_present", "n_null")
 
 
-@F.pandas_udf("array<boolean>")
+@F.pandas_udf(T.ArrayType(T.BooleanType()))
 def _nfc_flags(texts: pd.Series) -> pd.Series:
     """Per element: True when the text is in Unicode NFC form (null elements count as NFC)."""
     return texts.map(lambda arr: None if arr is None else
@@ -183,6 +184,17 @@ def _per_collection(spark: SparkSession, tables_dir: str) -> DataFrame:
                  F.count_if(~ok).alias("n_failed"), F.sum(G.triple_count()).cast("bigint").alias("n_triples")))
 
 
+# The same report straight from the base tables, for cross-checking in DuckDB.
+UNREGISTERED_COLLECTIONS_SQL = """
+SELECT h.collection_id, count(*) AS n_rows, count(DISTINCT h.record_key) AS n_keys,
+       min(h.batch_id) AS first_batch, max(h.batch_id) AS last_batch
+FROM harvest_records h
+WHERE h.collection_id IS NOT NULL
+  AND h.collection_id NOT IN (SELECT collection_id FROM collections)
+GROUP BY h.collection_id
+"""
+
+
 def unregistered_collections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Collection ids of the feed that the registry does not know, with their rows, keys and batches."""
     feed = read_table(spark, tables_dir, "harvest_records").where(F.col("collection_id").isNotNull())
@@ -232,6 +244,16 @@ def collection_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     return lower.unionByName(overall)
 
 
+# The same report straight from the base table, for cross-checking in DuckDB.
+EXACT_DUPLICATE_BODIES_SQL = """
+SELECT lower(sha256(value)) AS body_sha256, count(*) AS n_rows,
+       count(DISTINCT record_key) AS n_keys, min(record_key) AS first_key
+FROM harvest_records
+GROUP BY value
+HAVING count(*) >= 2
+"""
+
+
 def exact_duplicate_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Values delivered two or more times, byte for byte, keyed by their SHA-256.
 
