@@ -20,6 +20,7 @@ from ..operators import graph as G
 from ..operators import records as R
 from ..operators.rules import PROVIDED_LABEL
 from ..operators.tally import tally
+from ..session import ship_code
 from ..sources.tables import harvest_feed, mapped_feed, read_table
 
 ROLE = r"^_:b[0-9a-f]{32}_([a-z]+?)[0-9]*$"
@@ -124,6 +125,7 @@ def literal_quality_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     lits = F.filter("graph", lambda t: (t["object_kind"] == "literal") & t["datatype"].isNull()
                     & (t["subject"] != vocab.HUB_AGENT_IRI))
+    ship_code(spark)
     df = _mapped(spark, tables_dir).select(lits.alias("lits"))
     df = df.select("lits", _nfc_flags(F.transform("lits", lambda t: F.when(t["object"].rlike(r"[^\x00-\x7F]"),
                                                                           t["object"]))).alias("nfc"))

@@ -60,3 +60,32 @@ def new_scratch_path(spark: SparkSession, name: str) -> str:
     """A path that does not exist yet, under the shared folder."""
     root = shared_dir(spark)
     return f"{root.rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_code(spark: SparkSession) -> None:
+    """Make this package importable by Python workers, once per Spark context.
+
+    Python UDFs, RDD functions and Python data sources refer to functions of
+    this package by module name. When the package is not installed on the
+    executors, a zip of it is added to the context with ``addPyFile``.
+    """
+    sc = spark.sparkContext
+    app = sc.applicationId
+    if app in _SHIPPED:
+        return
+    import zipfile
+
+    package_dir = os.path.dirname(os.path.abspath(__file__))
+    folder = tempfile.mkdtemp(prefix="recordgraph-code-")
+    archive = os.path.join(folder, "recordgraph.zip")
+    with zipfile.ZipFile(archive, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _dirs, files in os.walk(package_dir):
+            for name in files:
+                if name.endswith(".py"):
+                    full = os.path.join(root, name)
+                    zf.write(full, os.path.join("recordgraph", os.path.relpath(full, package_dir)))
+    sc.addPyFile(archive)
+    _SHIPPED.add(app)
