@@ -83,10 +83,18 @@ def map_sequencefile(spark: SparkSession, src: str, dst: str, report_path: str |
     """Keyed JSON values to keyed Turtle in a compressed SequenceFile, error codes inline."""
     try:
         mapped = G.map_records(S.read_sequencefile(spark, src), body_col="body", id_col="key")
-        mapped, obs = _counted(mapped, "job_sequencefile")
-        out = E.inline_errors(mapped, mode="code", key_col="key", out_col="value")
-        S.write_sequencefile(out, dst)
-        row = _done("job_sequencefile", obs)
+        # The SequenceFile writer is an RDD action, which observations do not see,
+        # so the mapped pairs are persisted once and counted by one aggregation.
+        out = mapped.select("key", "error_code", F.coalesce(F.col("error_code"), turtle_document(F.col("graph")))
+                            .alias("value")).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            ok = F.col("error_code").isNull()
+            counts = out.agg(F.count(F.lit(1)).alias("n"), F.count_if(ok).alias("m")).first()
+            S.write_sequencefile(out.select("key", "value"), dst)
+        finally:
+            out.unpersist()
+        row = {"job": "job_sequencefile", "folder": None, "status": "Done", "n_records": counts["n"],
+               "n_mapped": counts["m"], "n_failed": counts["n"] - counts["m"], "detail": ""}
     except Exception as error:  # the run's outcome is reported, not raised
         row = _failure("job_sequencefile", error)
     append_report(spark, report_path, [row])
