@@ -268,3 +268,31 @@ def exact_duplicate_bodies(spark: SparkSession, tables_dir: str) -> DataFrame:
            .agg(F.count(F.lit(1)).alias("n_rows"), F.count_distinct("record_key").alias("n_keys"),
                 F.min("record_key").alias("first_key")))
     return out.where(F.col("n_rows") >= 2)
+
+
+def directory_entry_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every entry of every export folder accounted for: subfolder, hidden, empty, or read and its outcome.
+
+    Only entries a directory job would read are mapped; the rest are
+    classified by their metadata. One grouped aggregation per folder.
+    """
+    entries = read_table(spark, tables_dir, "record_files")
+    name = F.col("file_name")
+    subfolder = ~F.col("is_file")
+    hidden = F.col("is_file") & (name.startswith(".") | name.startswith("_"))
+    empty = F.col("is_file") & ~hidden & (F.coalesce(F.length("content"), F.lit(0)) == 0)
+    read = F.col("is_file") & ~hidden & ~empty
+    classified = entries.select("folder", "content", subfolder.alias("_sub"), hidden.alias("_hidden"),
+                                empty.alias("_empty"), read.alias("_read"))
+    mapped = G.map_records(R.decode_records(classified.where(F.col("_read")), value_col="content"))
+    outcome = mapped.select("folder", F.col("error_code").isNull().alias("_ok"))
+    per_read = outcome.groupBy("folder").agg(F.count_if("_ok").alias("n_mapped"), F.count_if(~F.col("_ok"))
+                                             .alias("n_failed"))
+    per_entry = classified.groupBy("folder").agg(
+        F.count(F.lit(1)).alias("n_entries"), F.count_if("_sub").alias("n_subfolders"),
+        F.count_if("_hidden").alias("n_hidden"), F.count_if("_empty").alias("n_empty"),
+        F.count_if("_read").alias("n_read"))
+    out = per_entry.join(per_read, "folder", "left")
+    return out.select("folder", "n_entries", "n_subfolders", "n_hidden", "n_empty", "n_read",
+                      F.coalesce("n_mapped", F.lit(0)).cast("bigint").alias("n_mapped"),
+                      F.coalesce("n_failed", F.lit(0)).cast("bigint").alias("n_failed"))
