@@ -35,15 +35,46 @@ def structural_graph(graph: Column) -> Column:
         t["object_kind"].alias("object_kind"), t["datatype"].alias("datatype")))
 
 
-def version_changes(mapped: DataFrame, key: str = "record_key", order: Sequence[str] = VERSION_ORDER) -> DataFrame:
+def previous_versions(versions: DataFrame, value_col: str, key: str = "record_key",
+                      order: Sequence[str] = VERSION_ORDER, partitions: int | None = None) -> DataFrame:
+    """Each version with ``_prev``, the ``value_col`` of the key's previous version (null for the first).
+
+    Versions are range-partitioned on (key, order), so a key with very many
+    versions spans several partitions instead of landing in one task.
+    Neighbours are paired inside each partition's slice of a key; the first
+    version of a slice is paired with the last version of the partition
+    before it, from a table with one row per partition.
+    """
+    spark = versions.sparkSession
+    n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    asc = [F.col(c).asc_nulls_first() for c in order]
+    ranged = versions.repartitionByRange(n, F.col(key), *asc).withColumn("_pid", F.spark_partition_id())
+    ranged = ranged.withColumn("_pos", F.struct(F.col(key), *[F.col(c) for c in order]))
+    slice_w = Window.partitionBy("_pid", key).orderBy(*asc)
+    paired = ranged.select("*", F.lag(value_col).over(slice_w).alias("_lag"),
+                           F.row_number().over(slice_w).alias("_n"))
+    # One row per non-empty partition: its first position and its last (key, value).
+    parts = ranged.groupBy("_pid").agg(F.min("_pos").alias("_first"),
+                                       F.max_by(F.struct(F.col(key).alias("k"), F.col(value_col).alias("v")),
+                                                "_pos").alias("_last"))
+    before = Window.orderBy("_pid")
+    parts = parts.select("_pid", "_first", F.lag("_last").over(before).alias("_before"))
+    heads = paired.where(F.col("_n") == 1).join(parts, "_pid").where(
+        (F.col("_pos") == F.col("_first")) & (F.col("_before.k") == F.col(key)))
+    fixed = heads.select("_pid", "_pos", F.col("_before.v").alias("_fix"))
+    out = paired.join(fixed, ["_pid", "_pos"], "left")
+    return out.select(*versions.columns, F.coalesce("_lag", "_fix").alias("_prev"))
+
+
+def version_changes(mapped: DataFrame, key: str = "record_key", order: Sequence[str] = VERSION_ORDER,
+                    partitions: int | None = None) -> DataFrame:
     """For each version after a key's first: triples added and removed against the previous version.
 
-    ``mapped`` holds one row per distinct version with its ``graph``.
+    ``mapped`` holds one row per distinct version with its ``graph``; blank
+    labels are compared by role and position.
     """
-    w = Window.partitionBy(key).orderBy(*[F.col(c).asc_nulls_first() for c in order])
     df = mapped.select(*mapped.columns, structural_graph(F.col("graph")).alias("_sg"))
-    df = df.select("*", F.lag("_sg").over(w).alias("_prev"), F.row_number().over(w).alias("_n"))
-    df = df.where(F.col("_n") > 1)
+    df = previous_versions(df, "_sg", key, order, partitions).where(F.col("_prev").isNotNull())
     return df.select(key, "batch_id", "harvested_at",
                      F.size(F.array_except("_sg", "_prev")).cast("bigint").alias("n_added"),
                      F.size(F.array_except("_prev", "_sg")).cast("bigint").alias("n_removed"))

@@ -127,3 +127,17 @@ def test_merges_equal_latest_version(spark, odd_dir, tmp_path):
     for key, r in merged.items():
         assert (r.batch_id, bytes(r.value)) == (latest[key].batch_id, bytes(latest[key].value))
         assert r.error_code == N.map_bytes(bytes(r.value))[0]
+
+
+def test_previous_versions_split_a_hot_key(spark):
+    from recordgraph.operators.versions import previous_versions
+    # Made-up versions: one key with many versions, a few keys with one or two.
+    rows = [("hot", i, i, f"v{i}") for i in range(200)] + [("a", 1, 1, "x"), ("b", 1, 1, "y"), ("b", 2, 2, "z")]
+    df = spark.createDataFrame(rows, "record_key string, batch_id bigint, harvested_at bigint, value string")
+    df = df.withColumn("harvested_at", df.harvested_at.cast("timestamp")).withColumn("collection_id", df.batch_id)
+    got = {(r.record_key, r.batch_id): r._prev
+           for r in previous_versions(df, "value", partitions=7).collect()}
+    assert got[("hot", 0)] is None and got[("a", 1)] is None and got[("b", 1)] is None
+    assert all(got[("hot", i)] == f"v{i - 1}" for i in range(1, 200))
+    assert got[("b", 2)] == "y"
+    assert len(got) == len(rows)
