@@ -57,7 +57,7 @@ def parse_records(df: DataFrame, body_col: str = "body") -> DataFrame:
     df = df.select("*", F.expr(gen))
     malformed = (f"CASE WHEN {body} IS NULL THEN CAST(NULL AS BOOLEAN) ELSE "
                  f"(_parsed IS NULL OR _parsed.{J.CORRUPT} IS NOT NULL OR NOT _single) END")
-    return df.select("*", col(malformed, "_malformed")).drop("_digest", "_single")
+    return df.select("*", col(malformed, "_malformed"))
 
 
 def field_views(df: DataFrame) -> DataFrame:
@@ -74,7 +74,7 @@ def field_views(df: DataFrame) -> DataFrame:
              for f in vocab.STRING_FIELDS]
     views += [col(J.list_elements_sql(f"_parsed.{ident(f)}", f"_kind_{f}", f"_arr_{f}"), f"_values_{f}")
               for f in vocab.LIST_FIELDS]
-    return df.select("*", *views).drop(*[f"_arr_{f}" for f in vocab.READ_FIELDS])
+    return df.select("*", *views)
 
 
 def _not_list(field: str) -> str:
@@ -180,8 +180,7 @@ def validate_records(df: DataFrame) -> DataFrame:
         field = f"CASE WHEN _upstream_error IS NOT NULL THEN 'body' ELSE {field} END"
     # Behind a generator, so filters on the outcome never re-run the checks.
     out = df.select("*", F.expr(f"inline(array(named_struct('_check', {first})))"))
-    out = out.select("*", col(code, "error_code"), col(field, "error_field")).drop("_check")
-    return out.drop("_upstream_error") if upstream else out
+    return out.select("*", col(code, "error_code"), col(field, "error_field"))
 
 
 def prepare_records(df: DataFrame, body_col: str = "body") -> DataFrame:
@@ -189,6 +188,10 @@ def prepare_records(df: DataFrame, body_col: str = "body") -> DataFrame:
     return validate_records(field_views(parse_records(df, body_col)))
 
 
+INTERNAL_COLUMNS = ("_parsed", "_malformed", "_digest", "_single", "_check", "_upstream_error")
+
+
 def drop_internal(df: DataFrame) -> DataFrame:
-    return df.drop(*[c for c in df.columns if c.startswith(("_kind_", "_values_", "_string_"))
-                     or c in ("_parsed", "_malformed")])
+    """The frame without the working columns of parsing and validation."""
+    return df.drop(*[c for c in df.columns if c.startswith(("_kind_", "_values_", "_string_", "_arr_"))
+                     or c in INTERNAL_COLUMNS])
