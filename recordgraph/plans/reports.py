@@ -296,3 +296,38 @@ def directory_entry_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     return out.select("folder", "n_entries", "n_subfolders", "n_hidden", "n_empty", "n_read",
                       F.coalesce("n_mapped", F.lit(0)).cast("bigint").alias("n_mapped"),
                       F.coalesce("n_failed", F.lit(0)).cast("bigint").alias("n_failed"))
+
+
+def identifier_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Identifier literals carried by mapped records of two or more collections.
+
+    A shared identifier across collections usually means a copied record or
+    a reused local id. Grouped by identifier with partial aggregation, so a
+    very common identifier costs one row per task before the shuffle.
+    """
+    ident = vocab.iri("dc", "identifier")
+    df = _mapped(spark, tables_dir).select(
+        "record_key", "collection_id",
+        F.explode(F.array_distinct(F.transform(F.filter("graph", lambda t: t["predicate"] == ident),
+                                               lambda t: t["object"]))).alias("identifier"))
+    out = (df.groupBy("identifier")
+           .agg(F.count_distinct("collection_id").alias("n_collections"),
+                F.count_distinct("record_key").alias("n_keys"), F.count(F.lit(1)).alias("n_rows")))
+    return out.where(F.col("n_collections") >= 2)
+
+
+def collection_title_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mapped records of a registered collection whose collection titles omit the registry's name.
+
+    Compares exact text, so padding and Unicode form count as differences.
+    """
+    title = vocab.iri("dcterms", "title")
+    titles = F.transform(F.filter("graph", lambda t: (t["predicate"] == title)
+                                  & F.regexp_extract(t["subject"], ROLE, 1).eqNullSafe(F.lit("collection"))),
+                         lambda t: t["object"])
+    registry = read_table(spark, tables_dir, "collections").select(
+        "collection_id", F.col("collection_name").alias("registry_name"))
+    df = _mapped(spark, tables_dir).select("record_key", "batch_id", "collection_id", titles.alias("titles"))
+    df = df.join(registry, "collection_id")
+    return df.where(~F.array_contains("titles", F.col("registry_name"))).select(
+        "record_key", "batch_id", "collection_id", "registry_name", F.array_sort("titles").alias("titles"))

@@ -11,6 +11,7 @@ from recordgraph.operators import graph as G
 from recordgraph.operators import records as R
 from recordgraph.plans import records as P
 
+# Made-up catalogue records for the tests: a full one, and edge cases merged over a minimal one.
 FULL_RECORD = {
     "url_item": "http://example.org/item/1",
     "reference_image_md5": "00112233445566778899aabbccddeeff",

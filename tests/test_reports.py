@@ -214,3 +214,26 @@ def test_directory_entry_audit_balances(spark, odd_dir):
     for r in _rows(Q.directory_entry_audit(spark, odd_dir)):
         assert r["n_subfolders"] + r["n_hidden"] + r["n_empty"] + r["n_read"] == r["n_entries"]
         assert r["n_mapped"] + r["n_failed"] == r["n_read"]
+
+
+def test_identifier_collisions_and_title_mismatch(spark, odd_dir, feed):
+    owners = defaultdict(lambda: (set(), set(), [0]))
+    for r in feed:
+        if not r["graph"]:
+            continue
+        for ident in {t[2] for t in r["graph"] if t[1] == N.DC + "identifier"}:
+            colls, keys, n = owners[ident]
+            if r["collection_id"] is not None:
+                colls.add(r["collection_id"])
+            keys.add(r["record_key"])
+            n[0] += 1
+    expect = {i: (len(c), len(k), n[0]) for i, (c, k, n) in owners.items() if len(c) >= 2}
+    got = {r["identifier"]: (r["n_collections"], r["n_keys"], r["n_rows"])
+           for r in _rows(Q.identifier_collisions(spark, odd_dir))}
+    assert {k: v for k, v in got.items() if not k.replace(".", "").isdigit()} == {
+        k: v for k, v in expect.items() if not k.replace(".", "").isdigit()}
+    registry = {r["collection_id"]: r["collection_name"] for r in table_rows(odd_dir, "collections")}
+    mismatched = sorted(r["record_key"] for r in feed if r["graph"] and r["collection_id"] in registry and
+                        registry[r["collection_id"]] not in {t[2] for t in r["graph"]
+                                                            if t[1] == N.DCT + "title" and t[0].startswith("_:collection")})
+    assert sorted(r["record_key"] for r in _rows(Q.collection_title_mismatch(spark, odd_dir))) == mismatched
