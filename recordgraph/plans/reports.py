@@ -226,24 +226,21 @@ def collection_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows, outcomes and triples at collection, repository, campus and overall level.
 
     The feed is first reduced to one row per collection; the registry join
-    and the grouping sets then work on that small table. The overall row
-    also counts rows of unknown or missing collections.
+    and one grouping-sets aggregation then work on that small table. Lower
+    levels count registered collections only; the overall row also counts
+    rows of unknown or missing collections.
     """
     per = _per_collection(spark, tables_dir)
     registry = read_table(spark, tables_dir, "collections").select("collection_id", "repository_id", "campus_name")
-    reg = per.join(registry, "collection_id")
+    joined = per.join(registry, "collection_id", "left").withColumn("_reg", F.col("repository_id").isNotNull())
+    keys = ["_reg", "campus_name", "repository_id", "collection_id"]
     sums = [F.sum(c).cast("bigint").alias(c) for c in ("n_rows", "n_mapped", "n_failed", "n_triples")]
-    lower = (reg.rollup("campus_name", "repository_id", "collection_id").agg(
-        F.grouping_id().alias("gid"), *sums).where(F.col("gid") < 7))
+    out = joined.groupingSets([keys, keys[:3], keys[:2], []], *keys).agg(F.grouping_id().alias("gid"), *sums)
+    out = out.where((F.col("gid") == 15) | F.col("_reg"))
     level = (F.when(F.col("gid") == 0, "collection").when(F.col("gid") == 1, "repository")
-             .otherwise("campus"))
-    lower = lower.select(level.alias("level"), "campus_name", "repository_id", "collection_id",
-                         "n_rows", "n_mapped", "n_failed", "n_triples")
-    overall = per.agg(*sums).select(F.lit("all").alias("level"), F.lit(None).cast("string").alias("campus_name"),
-                                    F.lit(None).cast("bigint").alias("repository_id"),
-                                    F.lit(None).cast("bigint").alias("collection_id"),
-                                    "n_rows", "n_mapped", "n_failed", "n_triples")
-    return lower.unionByName(overall)
+             .when(F.col("gid") == 3, "campus").otherwise("all"))
+    return out.select(level.alias("level"), "campus_name", "repository_id", "collection_id",
+                      "n_rows", "n_mapped", "n_failed", "n_triples")
 
 
 # The same report straight from the base table, for cross-checking in DuckDB.
