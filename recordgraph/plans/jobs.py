@@ -120,6 +120,8 @@ def map_directory(spark: SparkSession, folders: list[str], dst: str, include_all
                   .select(F.lit("job_directory").alias("job"), "folder", F.lit("Done").alias("status"),
                           "n_records", "n_mapped", "n_failed", F.lit("").alias("detail")))
         D.write_files(mapped.where(ok), dst, body_col="turtle")
+        # One row per folder the caller listed, so the report is small enough to keep.
+        report = spark.createDataFrame(report.collect(), REPORT_SCHEMA)
         append_report(spark, report_path, report)
         return report
     finally:
@@ -148,6 +150,8 @@ def pack_directory(spark: SparkSession, folders: list[str], dst: str, include_al
         .alias("n_failed"),
         F.when(~ok, F.concat(F.col("n_bad").cast("string"), F.lit(" file(s) are not valid UTF-8")))
         .otherwise(F.lit("")).alias("detail"))
+    # One row per folder the caller listed, so the report is small enough to keep.
+    report = spark.createDataFrame(report.collect(), REPORT_SCHEMA)
     append_report(spark, report_path, report)
     return report
 
