@@ -150,3 +150,75 @@ def avro_mapping_stream(spark: SparkSession, src: str, out_path: str, checkpoint
 
 def read_avro_output(spark: SparkSession, out_path: str) -> DataFrame:
     return read_avro(spark, out_path)
+
+
+def _latest_state(spark: SparkSession, state_path: str, before: int):
+    """The running maximum event time stored by the latest micro-batch before ``before``, or None."""
+    fs_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(state_path)
+    fs = fs_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(fs_path):
+        return None
+    ids = []
+    for status in fs.listStatus(fs_path):
+        name = status.getPath().getName()
+        if name.startswith("micro_batch=") and fs.exists(
+                spark.sparkContext._jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
+            mb = int(name.split("=", 1)[1])
+            if mb < before:
+                ids.append(mb)
+    if not ids:
+        return None
+    row = spark.read.parquet(f"{state_path.rstrip('/')}/micro_batch={max(ids)}").first()
+    return row["latest"] if row else None
+
+
+def _daily_counts_by_batch(out_path: str, state_path: str, delay_hours: int):
+    def write(batch: DataFrame, micro_batch: int) -> None:
+        spark = batch.sparkSession
+        batch = batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            carried = _latest_state(spark, state_path, micro_batch)
+            # One row per harvest batch in this trigger: its latest event time.
+            per_batch = sorted((r["batch_id"], r["latest"]) for r in batch.groupBy("batch_id").agg(
+                F.max("harvested_at").alias("latest")).collect())
+            marks, running = [], carried
+            for batch_id, latest in per_batch:
+                marks.append((batch_id, running))
+                if latest is not None and (running is None or latest > running):
+                    running = latest
+            mark_df = spark.createDataFrame(marks, "batch_id BIGINT, latest_before TIMESTAMP")
+            rows = batch.where(F.col("harvested_at").isNotNull()).join(F.broadcast(mark_df), "batch_id")
+            day_end = F.date_add(F.to_date("harvested_at"), 1).cast("timestamp")
+            watermark = F.col("latest_before") - F.expr(f"INTERVAL {delay_hours} HOURS")
+            kept = rows.where(F.col("latest_before").isNull() | (day_end > watermark))
+            checked = R.validate_records(R.field_views(R.parse_records(R.decode_records(kept))))
+            counts = checked.groupBy(F.to_date("harvested_at").alias("day")).agg(
+                F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("error_code").isNull()).alias("n_mapped"))
+            counts.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/micro_batch={micro_batch}")
+            spark.createDataFrame([(running,)], "latest TIMESTAMP").write.mode("overwrite").parquet(
+                f"{state_path.rstrip('/')}/micro_batch={micro_batch}")
+        finally:
+            batch.unpersist()
+    return write
+
+
+def daily_counts_by_batch_stream(stream: DataFrame, out_path: str, state_path: str, checkpoint: str,
+                                 delay_hours: int = 24, available_now: bool = True) -> StreamingQuery:
+    """Daily counts with the watermark rule applied per harvest batch, any number of batches per trigger.
+
+    The watermark before harvest batch ``b`` is the latest event time of all
+    earlier batches minus ``delay_hours``; a row is dropped when its day has
+    ended by then. The running maximum is carried between triggers in a
+    one-row table per micro-batch, so a replayed micro-batch reads the same
+    state and rewrites the same output. :func:`read_daily_partial_counts`
+    sums the per-trigger counts.
+    """
+    writer = stream.writeStream.foreachBatch(_daily_counts_by_batch(out_path, state_path, delay_hours))
+    return _run(writer, checkpoint, available_now)
+
+
+def read_daily_partial_counts(spark: SparkSession, out_path: str) -> DataFrame:
+    """Each day's counts, summed over the micro-batches that counted rows for it."""
+    parts = spark.read.parquet(out_path)
+    return parts.groupBy("day").agg(F.sum("n_rows").cast("bigint").alias("n_rows"),
+                                    F.sum("n_mapped").cast("bigint").alias("n_mapped"))
