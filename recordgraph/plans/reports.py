@@ -152,8 +152,13 @@ def approx_distinct_objects(spark: SparkSession, tables_dir: str, rsd: float = 0
                  .cast("double").alias("estimate")))
 
 
-def approx_distinct_keys(spark: SparkSession, tables_dir: str, rsd: float = 0.005) -> DataFrame:
-    """Rows and estimated distinct record keys per collection."""
+def approx_distinct_keys(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
+    """Rows and estimated distinct record keys per collection.
+
+    HyperLogLog++ at 1% relative standard deviation uses 2^14 registers (about
+    0.8% error), so an estimate lands within 2% of the exact count about 98%
+    of the time; small groups are counted almost exactly.
+    """
     df = read_table(spark, tables_dir, "harvest_records")
     return (df.groupBy("collection_id")
             .agg(F.count(F.lit(1)).alias("n_rows"),
