@@ -23,6 +23,17 @@ HARVEST_SCHEMA = ("record_key STRING, collection_id BIGINT, batch_id BIGINT, har
                   "value BINARY")
 HARVEST_COLUMNS = ("record_key", "collection_id", "batch_id", "harvested_at", "value")
 WATERMARK_DELAY = "24 hours"
+SECONDS_PER_DAY = 86_400
+
+
+def utc_day(ts):
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / SECONDS_PER_DAY).cast("int"))
+
+
+def utc_day_end(ts):
+    """The instant the UTC day of a timestamp ends (the next UTC midnight)."""
+    return F.timestamp_seconds((F.floor(F.unix_seconds(ts) / SECONDS_PER_DAY) + 1) * SECONDS_PER_DAY)
 
 
 def read_harvest_stream(spark: SparkSession, folder: str, files_per_trigger: int = 1) -> DataFrame:
@@ -95,7 +106,7 @@ def daily_counts_stream(stream: DataFrame, out_path: str, checkpoint: str, delay
         stream.where(F.col("harvested_at").isNotNull()).withWatermark("harvested_at", delay)))))
     counts = (checked.groupBy(F.window("harvested_at", "1 day").alias("w"))
               .agg(F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("error_code").isNull()).alias("n_mapped")))
-    out = counts.select(F.to_date(F.col("w.start")).alias("day"), "n_rows", "n_mapped")
+    out = counts.select(utc_day(F.col("w.start")).alias("day"), "n_rows", "n_mapped")
     writer = out.writeStream.outputMode("update").foreachBatch(_batch_folders(out_path))
     return _run(writer, checkpoint, available_now)
 
@@ -188,11 +199,11 @@ def _daily_counts_by_batch(out_path: str, state_path: str, delay_hours: int):
                     running = latest
             mark_df = spark.createDataFrame(marks, "batch_id BIGINT, latest_before TIMESTAMP")
             rows = batch.where(F.col("harvested_at").isNotNull()).join(F.broadcast(mark_df), "batch_id")
-            day_end = F.date_add(F.to_date("harvested_at"), 1).cast("timestamp")
+            day_end = utc_day_end(F.col("harvested_at"))
             watermark = F.col("latest_before") - F.expr(f"INTERVAL {delay_hours} HOURS")
             kept = rows.where(F.col("latest_before").isNull() | (day_end > watermark))
             checked = R.validate_records(R.field_views(R.parse_records(R.decode_records(kept))))
-            counts = checked.groupBy(F.to_date("harvested_at").alias("day")).agg(
+            counts = checked.groupBy(utc_day(F.col("harvested_at")).alias("day")).agg(
                 F.count(F.lit(1)).alias("n_rows"), F.count_if(F.col("error_code").isNull()).alias("n_mapped"))
             counts.write.mode("overwrite").parquet(f"{out_path.rstrip('/')}/micro_batch={micro_batch}")
             spark.createDataFrame([(running,)], "latest TIMESTAMP").write.mode("overwrite").parquet(
