@@ -126,7 +126,9 @@ def test_merges_equal_latest_version(spark, odd_dir, tmp_path):
     assert set(merged) == set(latest)
     for key, r in merged.items():
         assert (r.batch_id, bytes(r.value)) == (latest[key].batch_id, bytes(latest[key].value))
-        assert r.error_code == N.map_bytes(bytes(r.value))[0]
+        code, _, graph = N.map_bytes(bytes(r.value))
+        assert r.error_code == code
+        assert len(r.graph or []) == (len(graph) if graph else 0)
 
 
 def test_previous_versions_split_a_hot_key(spark):
