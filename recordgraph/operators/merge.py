@@ -2,8 +2,9 @@
 
 The target holds the latest version of every key (see
 :func:`versions.latest_versions`). A step reads the last committed
-snapshot, adds the next harvest batches, keeps the latest version per key
-and writes a new snapshot; Spark's ``_SUCCESS`` marker commits it. Because
+snapshot, regroups only the keys the next harvest batches touch, keeps
+the latest version of each and writes a new snapshot; Spark's
+``_SUCCESS`` marker commits it. Because
 "latest version" is a maximum, re-applying a batch changes nothing, a late
 row never replaces a newer version, and a stopped run resumes after its
 last committed snapshot.
@@ -14,6 +15,7 @@ from __future__ import annotations
 import re
 from collections.abc import Callable, Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -57,12 +59,25 @@ def apply_batches(spark: SparkSession, feed: DataFrame, target: str,
     todo = [b for b in sorted(batch_ids) if done is None or b > done]
     for i in range(0, len(todo), batches_per_step):
         chunk = todo[i:i + batches_per_step]
-        incoming = prepare(feed.where(F.col("batch_id").isin(chunk)))
-        merged = incoming if current is None else spark.read.parquet(current).unionByName(incoming)
-        step += 1
-        path = f"{target.rstrip('/')}/step={step}-upto={chunk[-1]}"
-        latest_versions(merged, key=key).write.mode("overwrite").parquet(path)
-        current = path
+        incoming = prepare(feed.where(F.col("batch_id").isin(chunk))).persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            if current is None:
+                merged = latest_versions(incoming, key=key)
+            else:
+                # Only keys of the incoming batches can change. Splitting the target by
+                # those keys (a join Spark broadcasts when the key set is small) leaves the
+                # untouched rows unshuffled; only the touched keys are regrouped.
+                existing = spark.read.parquet(current)
+                keys = incoming.select(key).distinct()
+                untouched = existing.join(keys, key, "left_anti")
+                touched = existing.join(keys, key, "left_semi").unionByName(incoming)
+                merged = untouched.unionByName(latest_versions(touched, key=key))
+            step += 1
+            path = f"{target.rstrip('/')}/step={step}-upto={chunk[-1]}"
+            merged.write.mode("overwrite").parquet(path)
+            current = path
+        finally:
+            incoming.unpersist()
     if current is None:
         raise ValueError("no batch to apply and no committed snapshot")
     return current
