@@ -101,6 +101,9 @@ def daily_counts_stream(stream: DataFrame, out_path: str, checkpoint: str, delay
     ``delay``; a day closes once the watermark passes its end, and its
     state is then released. Each trigger writes the days it changed to its
     own folder; :func:`read_daily_counts` keeps each day's latest counts.
+    Keep ``spark.sql.streaming.noDataMicroBatches.enabled`` on: the
+    watermark advanced by the last batch before a stop is recorded only by
+    the no-data micro-batch that follows it.
     """
     checked = R.validate_records(R.field_views(R.parse_records(R.decode_records(
         stream.where(F.col("harvested_at").isNotNull()).withWatermark("harvested_at", delay)))))
