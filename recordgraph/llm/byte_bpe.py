@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..session import ship_code
 from ..sources.tables import read_table
 from .hashing import ABSENT, HashTable
-from .segments import SEGMENT, SPACE, Memo
+from .segments import SPACE, Memo, stretches
 
 PATTERN = (r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^" + SPACE + r"\p{L}\p{N}]+|[" + SPACE
            + r"]+(?![^" + SPACE + r"])|[" + SPACE + "]+")
@@ -151,19 +151,6 @@ def rank_file(tokenizer_dir: str | None = None, name: str = "byte_bpe_50k.tiktok
         return f.read()
 
 
-def _frames(texts: pd.Series) -> Iterator[list]:
-    """The texts in stretches of bounded size, so that results never pile up."""
-    held, size = [], 0
-    for text in texts:
-        held.append(text if isinstance(text, str) else None)
-        size += len(text) if isinstance(text, str) else 0
-        if size > FRAME_CHARS:
-            yield held
-            held, size = [], 0
-    if held:
-        yield held
-
-
 def encode(docs: DataFrame, text_col: str = "text", ranks: bytes | None = None) -> DataFrame:
     """``docs`` with ``token_ids``: the text's ids as little-endian unsigned 32-bit integers.
 
@@ -176,7 +163,7 @@ def encode(docs: DataFrame, text_col: str = "text", ranks: bytes | None = None)
     def token_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bpe = encoder(vocabulary.value)
         for batch in batches:
-            for texts in _frames(batch):
+            for texts in stretches(batch, FRAME_CHARS):
                 yield pd.Series(bpe.encode_all([t or "" for t in texts]), dtype=object)
 
     return docs.withColumn("token_ids", token_ids(F.col(text_col)))

@@ -10,6 +10,7 @@ Unicode ``White_Space`` property, which Python's ``\\s`` does not match exactly.
 from __future__ import annotations
 
 import re
+from collections.abc import Iterable, Iterator
 
 SPACE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 SEGMENT = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
@@ -32,3 +33,16 @@ class Memo:
         if len(self.held) > self.entries:
             self.held = {}
         return found
+
+
+def stretches(texts: Iterable, chars: int) -> Iterator[list[str | None]]:
+    """The texts (null where they are not text) in lists of about ``chars`` characters, so that results never pile up."""
+    held, size = [], 0
+    for text in texts:
+        held.append(text if isinstance(text, str) else None)
+        size += len(text) if isinstance(text, str) else 0
+        if size > chars:
+            yield held
+            held, size = [], 0
+    if held:
+        yield held

@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from ..session import ship_code
 from ..sources.tables import read_table
-from .segments import SEGMENT, SPACE, Memo
+from .segments import SEGMENT, SPACE, Memo, stretches
 
 CHUNK_CHARS = 50_000
 OVERLAP_CHARS = 1_000
@@ -106,15 +106,8 @@ def count_tokens(docs: DataFrame, text_col: str = "text", definition: str | None
     def n_tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokens = counter(shared.value)
         for batch in batches:
-            held, size = [], 0
-            for text in batch:
-                held.append(text if isinstance(text, str) else "")
-                size += len(held[-1])
-                if size > FRAME_CHARS:
-                    yield pd.Series(tokens.count(held))
-                    held, size = [], 0
-            if held:
-                yield pd.Series(tokens.count(held))
+            for texts in stretches(batch, FRAME_CHARS):
+                yield pd.Series(tokens.count([t or "" for t in texts]))
 
     return docs.withColumn("n_tokens", n_tokens(F.col(text_col)))
 
