@@ -3,7 +3,9 @@
 Texts are reduced to templates: capitalised words, numbers and units become typed
 placeholders. Windows of a document's template are joined by hash with those of the
 benchmark. A passage only counts if its slots are filled consistently, that is if every value of
-the benchmark item stands for one value in the document throughout. DataFrame functions only.
+the benchmark item stands for one value in the document throughout. Only hashes of words travel,
+and a window brings those of its first and last word, which over a run of windows are all of them.
+DataFrame functions only.
 """
 
 from __future__ import annotations
@@ -15,56 +17,61 @@ from ..sources.tables import read_table
 
 WINDOW = 5
 CONTAINED = 0.8
-BROADCAST_WINDOWS = 500_000  # about 60 MB; larger benchmarks are joined by a shuffle
-NAME, NUMBER, UNIT = "~", "#", "@"
+BROADCAST_WINDOWS = 500_000  # about 30 MB; larger benchmarks are joined by a shuffle
+NAME, NUMBER, UNIT = "N", "0", "U"
 # Units of measure and currency that follow a number.
 UNITS = ("mm cm dm m km in inch inches ft foot feet yd yard yards mile miles mg g kg t lb lbs oz gram grams kilogram kilograms ton tons "
          "ml cl l liter liters litre litres gallon gallons s sec second seconds min minute minutes h hour hours day days week weeks month months "
          "year years c f k degree degrees percent dollar dollars cent cents euro euros pound pounds usd eur gbp w kw v a hz khz mhz ghz kb mb gb tb")
 
 
-def _words(text: Column) -> Column:
-    return F.filter(F.split(text, r"\s+"), lambda w: w != "")
+def _placeholder(words: Column, word: Column, at: Column) -> Column:
+    number = r"\p{N}"
+    after_number = F.get(words, at - 1).rlike(number)
+    return (F.when(word != F.lower(word), F.lit(NAME)).when(word.rlike(number), F.lit(NUMBER))
+            .when(word.isin(UNITS.split()) & after_number, F.lit(UNIT)).otherwise(word))
 
 
-def _windows(table: DataFrame, id_col: str, text_col: str) -> DataFrame:
-    """One row for each window: id, hash of its template, position, template and words as written."""
-    plain, words, template = "__plain", "__words", "__template"
-    units = "|".join(UNITS.split())
-    table = table.select(F.col(id_col).alias("id"), F.regexp_replace(text_col, r"[^\p{L}\p{N}\s]+", "").alias(plain))
-    text = F.regexp_replace(plain, r"(?<!\S)\S*\p{N}\S*", NUMBER)
-    text = F.regexp_replace(text, r"(?<!\S)\p{Lu}\S*", NAME)
-    text = F.regexp_replace(text, rf"(?<!\S){NUMBER}(\s+)(?:{units})(?!\S)", f"{NUMBER}$1{UNIT}")
-    table = table.select("id", _words(F.col(plain)).alias(words), _words(text).alias(template)).where(F.size(template) > 0)
+def _joined(hashes: Column, others: Column, ahead: int, length: Column) -> Column:
+    """The first ``length`` hashes, each combined with the one ``ahead`` places on in ``others``."""
+    return F.zip_with(F.slice(hashes, 1, length), F.slice(others, ahead + 1, length), lambda a, b: F.xxhash64(a, b))
 
-    def window(at: Column) -> Column:
-        return F.struct(F.xxhash64(F.slice(template, at, WINDOW)).alias("hash"), at.alias("at"), F.slice(words, at, WINDOW).alias("words"))
 
-    last = F.greatest(F.size(template) - (WINDOW - 1), F.lit(1))
-    return table.select("id", F.inline(F.transform(F.sequence(F.lit(1), last), window)))
+def _windows(table: DataFrame, id_col: str, text_col: str) -> DataFrame:
+    """One row for each window: id, position, hash of its template, hashes of its first and last word as written."""
+    words, template, windows = F.col("words"), F.col("template"), F.col("windows")
+    table = table.select(F.col(id_col).alias("id"), F.array_remove(F.split(text_col, r"[^\p{L}\p{N}]+"), "").alias("plain"))
+    table = table.select("id", F.transform("plain", lambda w: F.xxhash64(w)).alias("words"),
+                         F.transform("plain", lambda w, i: F.xxhash64(_placeholder(F.col("plain"), w, i))).alias("template"))
+    short = lambda by: F.greatest(F.size(template) - by, F.lit(0))
+    table = table.withColumn("pairs", _joined(template, template, 1, short(1)))
+    five = _joined(_joined(F.col("pairs"), F.col("pairs"), 2, short(3)), template, 4, short(4))
+    table = table.withColumn("windows", F.when(F.size(template) >= WINDOW, five).when(F.size(template) > 0, F.array(F.xxhash64(template))))
+    last = F.when(F.size(words) >= WINDOW, F.slice(words, WINDOW, F.size(words))).otherwise(F.slice(words, -1, 1))
+    # The outer form, as the plain one adds a filter for empty arrays that computes them twice.
+    return table.select("id", F.posexplode_outer(F.arrays_zip(windows.alias("hash"), F.slice(words, 1, F.size(windows)).alias("first"), last.alias("last"))
+                                           ).alias("at", "window")).select("id", "at", "window.*")
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        item_id_col: str = "item_id", item_text_col: str = "text", contained: float = CONTAINED) -> DataFrame:
     """Documents that hold at least ``contained`` of a benchmark item's windows: ids, ``containment`` and ``verbatim``.
 
-    Texts of fewer than five words are one window. Null and wordless texts match nothing, nor do windows of
-    placeholders alone. Rows that share an id count as one document. ``verbatim`` says that no slot was changed.
+    Texts of fewer than five words are one window. Null and wordless texts match nothing.
+    Rows that share an id count as one document. ``verbatim`` says that no slot was changed.
     """
     items = _windows(benchmark, item_id_col, item_text_col).select(
-        F.col("id").alias("item_id"), "hash", F.col("at").alias("item_at"), F.col("words").alias("item_words"))
-    items = items.where(F.exists("item_words", lambda w: ~w.rlike(r"^\p{Lu}|\p{N}"))).distinct()
+        F.col("id").alias("item_id"), "hash", *[F.col(c).alias(f"item_{c}") for c in ("at", "first", "last")]).distinct()
     sizes = items.groupBy("item_id").agg(F.count_distinct("item_at").alias("n_windows"))
     if items.count() <= BROADCAST_WINDOWS:
         items = F.broadcast(items)
-    # A slot is a word that differs: words outside placeholders are equal in equal templates.
-    changed = F.filter(F.arrays_zip("item_words", "words"), lambda p: p["item_words"].rlike(r"^\p{Lu}|\p{N}") | (p["item_words"] != p["words"]))
+    slots = F.array(*[F.struct(F.col(f"item_{end}").alias("item"), F.col(end).alias("doc")) for end in ("first", "last")])
     passages = (_windows(docs, id_col, text_col).join(items, "hash")
                 .groupBy("id", "item_id", (F.col("at") - F.col("item_at")).alias("shift"))  # at most an item's windows each
-                .agg(F.collect_set("item_at").alias("item_at"), F.array_distinct(F.flatten(F.collect_list(changed))).alias("slots")))
-    values = F.array_distinct(F.transform("slots", lambda p: p["item_words"]))
+                .agg(F.collect_set("item_at").alias("item_at"), F.array_distinct(F.flatten(F.collect_list(slots))).alias("slots")))
+    values = F.array_distinct(F.transform("slots", lambda p: p["item"]))
     consistent = passages.where(F.size(values) == F.size("slots"))
-    same = ~F.exists("slots", lambda p: p["item_words"] != p["words"])
+    same = ~F.exists("slots", lambda p: p["item"] != p["doc"])
     return (consistent.select("id", "item_id", same.alias("same"), F.explode("item_at").alias("item_at"))
             .groupBy("id", "item_id", "item_at").agg(F.max("same").alias("same"))
             .groupBy("id", "item_id").agg(F.count("*").alias("found"), F.min("same").alias("verbatim"))
