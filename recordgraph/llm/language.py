@@ -175,7 +175,7 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", pi
     """Learn the piece probabilities of every language in ``label_col``.
 
     They are fitted on about ``documents_per_language`` whole texts of each language, chosen by a hash of the
-    text. Rows without a text or a label teach nothing. At least one label is needed.
+    text. Rows without a text or a label teach nothing. Without any label the model knows one language, ``und``.
     """
     spark = labelled.sparkSession
     ship_code(spark)
@@ -183,7 +183,7 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", pi
     rows = labelled.select(F.col(text_col).alias("text"), F.col(label_col).alias("label")).where("text rlike '\\\\p{L}' and label is not null")
     sizes = {r["label"]: r["count"] for r in rows.groupBy("label").count().collect()}
     if not sizes:
-        raise ValueError("no labelled text to learn a language from")
+        return Model(["und"], pieces, np.vstack([np.full((len(pieces), 1), 1 / len(pieces)), [[UNKNOWN], [0]]]))
     languages = sorted(sizes)
     position = F.create_map(*[F.lit(x) for i, k in enumerate(languages) for x in (k, i)])
     part = F.create_map(*[F.lit(x) for k in languages for x in (k, min(1.0, documents_per_language / sizes[k]))])
