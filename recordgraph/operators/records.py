@@ -50,6 +50,8 @@ def parse_records(df: DataFrame, body_col: str = "body") -> DataFrame:
     pushed down from above, so each body is parsed once whatever is built
     on top.
     """
+    # A repeated key keeps its last value at every depth; by default nested repeats fail the parse.
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     body = ident(body_col)
     df = df.select("*", col(f"md5({body})", "_digest"))
     gen = (f"inline(array(named_struct('_parsed', {J.parse_sql(body)}, "

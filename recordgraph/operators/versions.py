@@ -11,6 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import shared_dir
 from .graph import structural_label
 
 VERSION_ORDER = ("harvested_at", "batch_id", "value", "collection_id")
@@ -49,6 +50,9 @@ def previous_versions(versions: DataFrame, value_col: str, key: str = "record_ke
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     asc = [F.col(c).asc_nulls_first() for c in order]
     ranged = versions.repartitionByRange(n, F.col(key), *asc).withColumn("_pid", F.spark_partition_id())
+    # Range bounds are sampled anew whenever the exchange runs again; the branches below must see one layout.
+    shared_dir(spark)
+    ranged = ranged.checkpoint()
     ranged = ranged.withColumn("_pos", F.struct(F.col(key), *[F.col(c) for c in order]))
     slice_w = Window.partitionBy("_pid", key).orderBy(*asc)
     paired = ranged.select("*", F.lag(value_col).over(slice_w).alias("_lag"),

@@ -1,8 +1,10 @@
 import os
+import sys
 
-import pyarrow.parquet as pq
 import pytest
 
+sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
+
 from recordgraph.session import build_session
 
 DATA_DIR = os.environ["TEST_DATA_DIR"]
@@ -28,7 +30,3 @@ def odd_dir():
     if not os.path.isdir(path):
         pytest.skip("no odd tables next to the test data")
     return path
-
-
-def table_rows(folder, name):
-    return pq.read_table(os.path.join(folder, f"{name}.parquet")).to_pylist()

@@ -6,7 +6,7 @@ import duckdb
 import pytest
 
 import naive_mapper as N
-from conftest import table_rows
+from table_files import table_rows
 from recordgraph.plans import history as H
 from recordgraph.plans import merges as M
 from recordgraph.plans import reports as Q

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import Row
 
 import naive_mapper as N
-from conftest import table_rows
+from table_files import table_rows
 from recordgraph.operators import graph as G
 from recordgraph.operators import records as R
 from recordgraph.plans import records as P

@@ -7,7 +7,7 @@ from collections import Counter, defaultdict
 import pytest
 
 import naive_mapper as N
-from conftest import table_rows
+from table_files import table_rows
 from recordgraph.plans import records as P
 from recordgraph.plans import reports as Q
 
