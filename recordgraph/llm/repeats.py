@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import new_scratch_path
+from .scratch import Scratch
 from .segments import stretches
 from .windows import _BYTE, Runs, Texts, window_starts
 
@@ -123,19 +123,17 @@ def mark_repeats(docs: DataFrame, measure: Measure, earlier_only: bool) -> DataF
 
     With ``earlier_only`` a window recurs if it also starts in a row with a smaller id, else if it starts anywhere else at all.
     """
-    spark, scratch = docs.sparkSession, new_scratch_path(docs.sparkSession, "repeats")
+    scratch = Scratch(docs.sparkSession, "repeats")
     docs = docs.withColumn("key", F.xxhash64("id"))
 
-    def written(table: DataFrame, name: str) -> DataFrame:
-        table.write.parquet(f"{scratch}/{name}")
-        return spark.read.parquet(f"{scratch}/{name}")
-
     def recurring(table: DataFrame, column: str) -> DataFrame:
-        """Values of ``column`` that stand in several documents, or several places; with the smallest id."""
-        seen = table.where(F.col(column).isNotNull()).groupBy(column).agg(F.min("id").alias("low"), F.max("id").alias("high"), F.count("*").alias("times"))
-        return seen.where("low < high" if earlier_only else "times > 1").select(column, "low")
+        """Values of ``column`` that stand in several documents, with the smallest id; or that stand in several places."""
+        seen = table.where(F.col(column).isNotNull()).groupBy(column)
+        if earlier_only:
+            return seen.agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select(column, "low")
+        return seen.agg(F.count("*").alias("times")).where("times > 1").select(column)
 
-    repeated = F.col("low") < F.col("id") if earlier_only else F.col("low").isNotNull() | F.col("found")
+    repeated = F.col("low") < F.col("id") if earlier_only else F.col("found")
 
     @F.pandas_udf("array<struct<place: long, anchor: long, start: long, centre: long, size: long>>")
     def anchors(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -151,11 +149,12 @@ def mark_repeats(docs: DataFrame, measure: Measure, earlier_only: bool) -> DataF
                 ends = np.searchsorted(text, np.arange(len(texts) + 1))
                 yield pd.Series([rows[a:b] for a, b in zip(ends[:-1], ends[1:], strict=True)])
 
-    found = written(docs.select("id", "key", F.explode(anchors("text")).alias("a")).select("id", "key", "a.*"), "anchors")
-    shared = found.join(recurring(found, "anchor").drop("low"), "anchor")
+    found = scratch.keep(docs.select("id", "key", F.explode(anchors("text")).alias("a")).select("id", "key", "a.*"), "anchors")
+    shared = found.join(recurring(found, "anchor").select("anchor"), "anchor")
     centres = recurring(found, "centre").withColumn("found", F.lit(True))
-    shared = written(shared.join(centres, "centre", "left").withColumn("sure", F.coalesce(repeated, F.lit(False)))
+    shared = scratch.keep(shared.join(centres, "centre", "left").withColumn("sure", F.coalesce(repeated, F.lit(False)))
                      .select("key", "place", "anchor", "start", "centre", "size", "sure"), "shared")
+    scratch.drop("anchors")
     edges = F.pandas_udf(_edges(measure), "array<long>")
     lists = shared.groupBy("key", "size").agg(  # a document's own anchors
         F.collect_list(F.when(F.col("sure"), F.col("start"))).alias("sure"), F.collect_list(F.struct("place", "anchor")).alias("at"))
@@ -174,13 +173,16 @@ def mark_repeats(docs: DataFrame, measure: Measure, earlier_only: bool) -> DataF
                 owners, hashes = _by_text(windows.owners(), windows.text, len(texts)), _by_text(windows.hashes(windows.starts), windows.text, len(texts))
                 yield pd.Series([h[np.isin(o, w)] if len(w) else h[:0] for o, h, w in zip(owners, hashes, wanted, strict=True)])
 
-    candidates = written(docs.join(marks, "key", "left").withColumn("single", single("text", "open")).drop("open"), "candidates")
+    candidates = scratch.keep(docs.join(marks, "key", "left").withColumn("single", single("text", "open")).drop("open"), "candidates")
+    scratch.drop("shared")
     singles = candidates.select("id", "key", F.explode("single").alias("window"))
     again = recurring(singles, "window").withColumn("found", F.lit(True))
-    more = singles.distinct().join(again, "window").where(repeated).groupBy("key").agg(F.collect_set("window").alias("more"))
-    nothing = F.expr("cast(array() as array<bigint>)")
-    return candidates.join(more, "key", "left").select(
-        "id", "text", F.concat(F.coalesce("sure", nothing), F.coalesce("more", nothing)).alias("repeats"))
+    more = scratch.keep(singles.join(again, "window").where(repeated).groupBy("key").agg(F.collect_set("window").alias("more")), "more")
+    # Most documents share nothing, so their texts need not move again.
+    marked = F.size("single") > 0
+    joined = candidates.where(marked).join(more, "key", "left").withColumn("sure", F.concat("sure", F.coalesce("more", F.array().cast("array<long>"))))
+    return joined.select("id", "text", F.col("sure").alias("repeats")).union(
+        candidates.where(~marked).select("id", "text", F.coalesce("sure", F.array().cast("array<long>"))))
 
 
 def repeated_items(texts: Texts, repeats: list, measure: Measure) -> tuple[np.ndarray, np.ndarray]:
