@@ -42,7 +42,7 @@ def read_report(spark: SparkSession, report_path: str) -> DataFrame:
 
 
 def _failure(job: str, error: BaseException, folder: str | None = None) -> dict:
-    detail = "".join(traceback.format_exception_only(type(error), error)).strip()[:2000]
+    detail = "".join(traceback.format_exception_only(type(error), error)).strip()
     return {"job": job, "folder": folder, "status": "Failed", "detail": detail}
 
 

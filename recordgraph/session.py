@@ -43,12 +43,14 @@ def build_session(master: str | None = None, app_name: str = "recordgraph",
 def shared_dir(spark: SparkSession) -> str:
     """Root folder that every executor can reach, for checkpoints and scratch tables.
 
-    It is the session's ``spark.checkpoint.dir``. When that is unset (a local
-    session, as in tests) a fresh local folder is created and recorded in the
-    session, so later calls agree.
+    It is the session's ``spark.checkpoint.dir``. When that is unset, a local
+    session gets a fresh local folder, recorded in the session so that later
+    calls agree; on a cluster it is an error.
     """
     root = spark.conf.get(CHECKPOINT_CONF, None)
     if not root:
+        if not spark.sparkContext.master.startswith("local"):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="recordgraph-")
         spark.conf.set(CHECKPOINT_CONF, root)
     spark.sparkContext.setCheckpointDir(os.path.join(root, "rdd-checkpoints") if "://" not in root

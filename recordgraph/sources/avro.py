@@ -68,13 +68,15 @@ def parse_avro_header(head: bytes) -> dict[str, bytes]:
             vlen, pos = _read_long(head, pos)
             meta[key] = head[pos:pos + vlen]
             pos += vlen
+            if pos > len(head):
+                raise IndexError("the header goes on beyond these bytes")
 
 
 def avro_file_schemas(spark: SparkSession, path: str, head_bytes: int = 1 << 16) -> list[dict]:
     """Schema and codec of each Avro part under ``path``, read from the file headers.
 
-    Only the first bytes of each part are read, through Hadoop's file system,
-    so any path Spark can read works.
+    Only the header of each part is read, through Hadoop's file system, so any
+    path Spark can read works. Longer headers take more than ``head_bytes``.
     """
     jvm = spark.sparkContext._jvm
     conf = spark.sparkContext._jsc.hadoopConfiguration()
@@ -87,10 +89,17 @@ def avro_file_schemas(spark: SparkSession, path: str, head_bytes: int = 1 << 16)
             continue
         stream = fs.open(status.getPath())
         try:
-            buf = bytes(jvm.org.apache.commons.io.IOUtils.toByteArray(stream, min(head_bytes, status.getLen())))
+            buf, meta = b"", None
+            while meta is None:
+                more = min(max(head_bytes, len(buf)), status.getLen() - len(buf))
+                buf += bytes(jvm.org.apache.commons.io.IOUtils.toByteArray(stream, more))
+                try:
+                    meta = parse_avro_header(buf)
+                except IndexError:
+                    if len(buf) >= status.getLen():
+                        raise ValueError(f"{name} ends within its header") from None
         finally:
             stream.close()
-        meta = parse_avro_header(buf)
         schema = json.loads(meta["avro.schema"].decode())
         out.append({"file": name, "schema": schema, "codec": meta.get("avro.codec", b"null").decode()})
     return out

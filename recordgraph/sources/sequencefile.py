@@ -25,11 +25,18 @@ def _as_bytes(value):
     return bytes(value)
 
 
+def _as_text(key):
+    """Byte keys are read as UTF-8, with escapes for other bytes; numbers become their decimal text."""
+    if isinstance(key, (bytes, bytearray)):
+        return key.decode("utf-8", "backslashreplace")
+    return None if key is None else str(key)
+
+
 def read_sequencefile_pairs(spark: SparkSession, path: str) -> DataFrame:
     """``(key STRING, value BINARY)`` pairs of a SequenceFile, byte or text values alike."""
     ship_code(spark)
     rdd = spark.sparkContext.sequenceFile(path).map(
-        lambda kv: (None if kv[0] is None else str(kv[0]), _as_bytes(kv[1])))
+        lambda kv: (_as_text(kv[0]), _as_bytes(kv[1])))
     return spark.createDataFrame(rdd, PAIR_SCHEMA)
 
 

@@ -114,3 +114,22 @@ def test_directory_and_pack_jobs(spark, tmp_path):
     assert written == {"rec.json", "sp ace+1.json", "crlf.json"}
     (packed,) = jobs.pack_directory(spark, [str(folder)], str(tmp_path / "pack")).collect()
     assert packed.status == "Failed"
+
+
+def test_folders_that_leave_the_target_are_refused(spark, tmp_path):
+    rows = spark.createDataFrame([("../escaped", "a", "{}")], "folder string, key string, body string")
+    with pytest.raises(D.UnsafeKeyError):
+        D.write_files(rows, str(tmp_path / "target"))
+    assert not (tmp_path / "escaped").exists()
+
+
+def test_byte_and_number_keys_become_their_text(spark, tmp_path):
+    for name, keys in (("bytes", [bytearray(b"ab"), bytearray(b"\xff")]), ("numbers", [7, 8])):
+        spark.sparkContext.parallelize([(k, "{}") for k in keys]).saveAsSequenceFile(str(tmp_path / name))
+    assert {r.key for r in S.read_sequencefile(spark, str(tmp_path / "bytes")).collect()} == {"ab", "\\xff"}
+    assert {r.key for r in S.read_sequencefile(spark, str(tmp_path / "numbers")).collect()} == {"7", "8"}
+
+
+def test_avro_headers_longer_than_the_first_read(spark, tmp_path):
+    A.write_original_records(spark.createDataFrame([Row(body=VALID)]), str(tmp_path / "orig"))
+    assert A.avro_file_schemas(spark, str(tmp_path / "orig"), head_bytes=10) == A.avro_file_schemas(spark, str(tmp_path / "orig"))
