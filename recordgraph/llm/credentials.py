@@ -20,10 +20,10 @@ HEX = r"[0-9a-f]+"
 LONG_HEX = r"[0-9a-f]{32}"
 ASSIGNS = "[:=]"
 
-# Parts that count only together.
-IDENTIFIER = r"""(?i)\b(?:client_?id|user_?name|user|login|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,128}"""
-KEY = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]{0,64}[0-9])(?=[A-Z0-9+/_-]{0,64}[a-z])(?=[a-z0-9+/_-]{0,64}[A-Z])[A-Za-z0-9+/_-]{24,128}={0,2}"
-ENDPOINT = r"(?i)\b(?:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqps?|s3|ftp)://[^\s\x22'<>]{4,256}"
+# Parts that count only together. They have no greatest length, as the end of a signature is as secret as its start.
+IDENTIFIER = r"""(?i)\b(?:client_?id|user_?name|user|login|account)["']?\x20*[:=]\x20*["']?[A-Za-z0-9@._-]{3,}+"""
+KEY = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_-]*+[0-9])(?=[A-Z0-9+/_-]*+[a-z])(?=[a-z0-9+/_-]*+[A-Z])[A-Za-z0-9+/_-]{24,}+={0,2}"
+ENDPOINT = r"(?i)\b(?:https?|jdbc:[a-z]+|postgres(?:ql)?|mysql|mongodb|redis|amqps?|s3|ftp)://[^\s\x22'<>]{4,}+"
 
 BASE_KINDS = ("assign", "access", "hex")
 LINKED_KINDS = ("identifier", "key", "endpoint")
@@ -82,7 +82,9 @@ def find_secrets(docs: DataFrame, text_col: str = "text", scope: int = SCOPE_CHA
     def linked(part: Column) -> Column:
         by_identifier = F.exists(identifiers, lambda s: _near(part, s, scope))
         by_secret = F.exists(secrets, lambda s: _near(part, s, scope))
-        new = ~F.exists(base_spans, lambda s: _near(part, s, 0))
+        # A key or address may hold a shorter secret; the rest of it counts too.
+        whole = part["kind"] != "identifier"
+        new = ~F.exists(base_spans, lambda s: _near(part, s, 0) & ~(whole & ((part["start"] < s["start"]) | (part["end"] > s["end"]))))
         return new & F.when(part["kind"] == "key", by_identifier).when(part["kind"] == "identifier", by_secret).otherwise(by_identifier & by_secret)
 
     return docs.withColumn(spans, F.when(F.size(part_spans) == 0, F.array_sort(base_spans))
