@@ -1,9 +1,12 @@
-"""Page trees for content extraction: parsing, simple tree matching, and reading out the main text."""
+"""Page trees for content extraction: parsing, keys to align the blocks of many pages, and reading out the main text."""
 
 from __future__ import annotations
 
 import re
+from collections.abc import Set
+from hashlib import blake2b
 from html.parser import HTMLParser
+from zlib import crc32
 
 BLOCKS = frozenset(
     "html body main article section div header footer nav aside menu ul ol li dl dt dd p h1 h2 h3 h4 h5 h6 blockquote pre figure "
@@ -91,44 +94,30 @@ def parse(html: str) -> Node:
     return builder.root
 
 
-def _size_and_pairs(a: Node, b: Node) -> tuple[int, list[tuple[Node, Node]]]:
-    """Simple tree matching: most node pairs that keep order and ancestry, and which children they pair."""
-    if a.tag != b.tag:
-        return 0, []
-    left, right = _slots(a), _slots(b)
-    best = [[0] * (len(right) + 1) for _ in range(len(left) + 1)]
-    size = {}
-    for i, x in enumerate(left):
-        for j, y in enumerate(right):
-            size[i, j] = _size_and_pairs(x, y)[0] + (x.marks == y.marks) if x.tag == y.tag else 0
-            best[i + 1][j + 1] = max(best[i][j + 1], best[i + 1][j], best[i][j] + size[i, j])
-    pairs, i, j = [], len(left), len(right)
-    while i and j:
-        if size[i - 1, j - 1] and best[i][j] == best[i - 1][j - 1] + size[i - 1, j - 1]:
-            i, j = i - 1, j - 1
-            pairs.append((left[i], right[j]))
-        elif best[i][j] == best[i - 1][j]:
-            i -= 1
-        else:
-            j -= 1
-    return 1 + best[-1][-1], pairs
-
-
-def _slots(node: Node) -> list[Node]:
-    """Child blocks; of neighbours of one kind only the first, as a list is one slot however long it is."""
-    children = node.blocks()
-    return [c for i, c in enumerate(children) if not i or (c.tag, c.marks) != (children[i - 1].tag, children[i - 1].marks)]
-
-
-def mark_constant(page: Node, other: Node) -> None:
-    """Align a page with another of its site and mark the nodes whose aligned text is the same: the template."""
-    todo = [(page, other)]
+def block_keys(page: Node) -> dict[int, int]:
+    """A key for every block with text, by the block's ``id()``: equal on two pages if path and text are equal."""
+    order, todo = [], [(page, 0)]
     while todo:
-        a, b = todo.pop()
-        if a.text() == b.text():
-            a.constant = True
-        else:
-            todo += _size_and_pairs(a, b)[1]
+        node, above = todo.pop()
+        path = crc32(f"/{node.tag}".encode(), above)
+        order.append((node, path))
+        todo += [(b, path) for b in node.blocks()]
+    keys: dict[int, int] = {}
+    for node, path in reversed(order):  # inner blocks first, as their keys stand for their text
+        content = " ".join("".join(p if isinstance(p, str) else f" \0{keys[id(p)]} " if id(p) in keys else " " for p in node.parts).split())
+        if content:
+            digest = blake2b(f"{path} {content}".encode("utf-8", "surrogatepass"), digest_size=8).digest()
+            keys[id(node)] = int.from_bytes(digest, "big", signed=True)
+    return keys
+
+
+def mark_constant(page: Node, template: Set[int]) -> None:
+    """Mark the blocks whose keys are in the template of the site."""
+    keys, todo = block_keys(page) if template else {}, [page]
+    while todo:
+        node = todo.pop()
+        node.constant = keys.get(id(node)) in template
+        todo += node.blocks()
 
 
 def _weight(node: Node, held: dict[int, int]) -> int:

@@ -2,49 +2,56 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import ship_code
 from ..sources.tables import read_table
-from .dom import main_text, mark_constant, parse
-
-EXAMPLES = 2
+from .dom import block_keys, main_text, mark_constant, parse
 
 
 def extract_text(pages: DataFrame, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """``pages`` with ``text``, the article of each page without markup and page furniture; empty if there is none.
 
-    Each page is aligned with two other pages of its host; nodes that stay the same there are template. A host's
-    examples are the same for all its pages, so a large host costs one small join. Pages without a host or without
-    fellows are read by their markup alone. An input column named ``text`` is replaced.
+    Blocks of all pages of a host are aligned by path and text; those that most of its different pages have are
+    template. Pages without a host or without fellows are read by their markup alone. An input column named ``text``
+    is replaced.
     """
     ship_code(pages.sparkSession)
     host = F.lower(F.regexp_extract(F.coalesce(url_col, F.lit("")), r"^[A-Za-z][A-Za-z0-9+.-]*://([^/?#]*)", 1))
     pages = pages.withColumn("__host", host)
-    order = F.row_number().over(Window.partitionBy("__host").orderBy("__key"))
-    examples = (pages.where((F.col("__host") != "") & F.col(html_col).isNotNull())
-                .select("__host", F.xxhash64(html_col).alias("__key"), F.col(html_col).alias("__html"))
-                .withColumn("__place", order).where(F.col("__place") <= EXAMPLES + 1)
-                .groupBy("__host").agg(F.collect_set("__html").alias("__examples")))
+    templates = _templates(pages.where((F.col("__host") != "") & F.col(html_col).isNotNull()), html_col)
 
     @F.pandas_udf("string")
     def text(batches: Iterator[tuple[pd.Series, pd.Series]]) -> Iterator[pd.Series]:
-        for html, others in batches:
-            yield pd.Series([_extract(h, o) for h, o in zip(html, others, strict=True)], dtype=object)
+        for html, template in batches:
+            yield pd.Series([_extract(h, t) for h, t in zip(html, template, strict=True)], dtype=object)
+
+    return pages.join(templates, "__host", "left").withColumn("text", text(html_col, "__template")).drop("__host", "__template")
+
+
+def _templates(pages: DataFrame, html_col: str) -> DataFrame:
+    """For each host the keys of the blocks that more than half of its different pages have, and at least two."""
+    @F.pandas_udf("array<bigint>")
+    def keys(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        for html in batches:
+            yield pd.Series([list(set(block_keys(parse(h)).values())) for h in html], dtype=object)
 
-    return pages.join(examples, "__host", "left").withColumn("text", text(html_col, "__examples")).drop("__host", "__examples")
+    page = F.xxhash64(html_col).alias("__page")
+    sizes = pages.select("__host", page).groupBy("__host").agg(F.count_distinct("__page").alias("__pages"))
+    blocks = (pages.select("__host", page, F.explode(keys(html_col)).alias("__key"))
+              .groupBy("__host", "__key").agg(F.count_distinct("__page").alias("__having")).where("__having > 1"))
+    return blocks.join(sizes, "__host").where("2 * __having > __pages").groupBy("__host").agg(F.collect_list("__key").alias("__template"))
 
 
-def _extract(html: str | None, examples: list[str] | None) -> str:
+def _extract(html: str | None, template: Iterable[int] | None) -> str:
     if not isinstance(html, str):
         return ""
     page = parse(html)
-    for other in [e for e in (examples if examples is not None else []) if e != html][:EXAMPLES]:
-        mark_constant(page, parse(other))
+    mark_constant(page, frozenset(template if template is not None else ()))
     return main_text(page)
 
 
