@@ -138,10 +138,15 @@ def _find(node: Node, tag: str) -> list[Node]:
     return found
 
 
-def main_text(page: Node) -> str:
-    """Blocks of the main content in page order: the article element if there is one, else the block that holds most varying text."""
+def main_text(page: Node, template: Set[int] = frozenset(), certain: Set[int] = frozenset()) -> str:
+    """Blocks of the main content in page order: the article element if there is one, else the block that holds most varying text.
+
+    Blocks of the template are left out. Inside an article element only the ``certain`` ones count as such, and none if
+    nothing else would remain: then the article itself recurs.
+    """
     held: dict[int, int] = {}
     marked = _find(page, "article") or _find(page, "main")
+    mark_constant(page, certain if marked else template)
     if marked:
         root = max(reversed(marked), key=lambda n: (_weight(n, held), len(n.text())))
     else:
@@ -150,7 +155,7 @@ def main_text(page: Node) -> str:
                 and inner.tag not in CLOSED_BY_BLOCK:
             root = inner
     blocks: list[str] = []
-    _read(root, blocks, drop_constant=not marked)
+    _read(root, blocks, drop_constant=not marked or _weight(root, held) > 0)
     return "\n\n".join(blocks)
 
 
