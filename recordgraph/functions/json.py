@@ -11,7 +11,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from .. import vocab
-from .sql import q
+from .sql import ident, q
 
 CORRUPT = "_corrupt_record"
 
@@ -76,26 +76,56 @@ def element_kind_sql(e: str) -> str:
             f"WHEN schema_of_variant({e}) LIKE 'OBJECT%' THEN 'object' ELSE 'double' END END END")
 
 
-def element_sql(e: str, kind: str) -> str:
+# Everything before the next number that stands outside strings, and that number.
+NEXT_NUMBER = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+
+
+def written_elements_sql(body: str, field: str) -> str:
+    """The elements of a list member as ``array<string>``, numbers exactly as the body writes them.
+
+    The parser turns numbers that are not 64-bit integers into decimals or doubles, which lose digits and form. Here every
+    number of the body is put in quotes first.
+    """
+    quoted = f"regexp_replace({body}, {q(NEXT_NUMBER)}, {q('$1"$2"')})"
+    return f"from_json({quoted}, {q(f'struct<{ident(field)}: array<string>>')}).{ident(field)}"
+
+
+def element_sql(e: str, kind: str, written: str = "") -> str:
     """A list element as ``struct<kind, text, datatype>``.
 
     ``text`` is the string itself for a string, else the element's JSON text
     (``1931``, ``true``, ``null``). ``datatype`` is the XML Schema type an
     RDF literal of the value carries: null for strings, integer, double or
     boolean for numbers and booleans, null for kinds that are not literals.
+    Elements of kind double need ``written``, their text in the body; without
+    fraction and exponent they are integers.
     """
-    text = f"CASE WHEN {kind} = 'string' THEN CAST({e} AS STRING) ELSE coalesce(to_json({e}), 'null') END"
-    datatype = (f"CASE {kind} WHEN 'integer' THEN {q(vocab.XSD_INTEGER)} WHEN 'double' THEN {q(vocab.XSD_DOUBLE)} "
+    plain = f"CASE WHEN {kind} = 'string' THEN CAST({e} AS STRING) ELSE coalesce(to_json({e}), 'null') END"
+    datatype = (f"CASE {kind} WHEN 'integer' THEN {q(vocab.XSD_INTEGER)} "
                 f"WHEN 'boolean' THEN {q(vocab.XSD_BOOLEAN)} END")
-    return f"named_struct('kind', {kind}, 'text', {text}, 'datatype', {datatype})"
+    struct = f"named_struct('kind', {kind}, 'text', {plain}, 'datatype', {datatype})"
+    if not written:
+        return struct
+    whole = f"{written} RLIKE '^-?[0-9]+$'"
+    number = (f"named_struct('kind', if({whole}, 'integer', 'double'), 'text', {written}, "
+              f"'datatype', if({whole}, {q(vocab.XSD_INTEGER)}, {q(vocab.XSD_DOUBLE)}))")
+    return f"CASE WHEN {kind} = 'double' THEN {number} ELSE {struct} END"
+
+
+def let_sql(name: str, value: str, body: str) -> str:
+    """``body`` with ``name`` standing for ``value``, which is computed once."""
+    return f"get(transform(array({value}), {name} -> {body}), 0)"
 
 
-def list_elements_sql(v: str, kind: str, as_array: str) -> str:
+def list_elements_sql(v: str, kind: str, as_array: str, body: str, field: str) -> str:
     """Elements of a list member in order; a bare string counts as a one-element list.
 
-    Null for the other kinds (absent, null, number, boolean, object).
+    Null for the other kinds (absent, null, number, boolean, object). The
+    body is read again only for lists with numbers that are not 64-bit integers.
     """
     tagged = f"transform({as_array}, e -> named_struct('e', e, 'k', {element_kind_sql('e')}))"
-    from_array = f"transform({tagged}, x -> {element_sql('x.e', 'x.k')})"
+    plain = f"transform(t, x -> {element_sql('x.e', 'x.k')})"
+    exact = let_sql("w", written_elements_sql(body, field), f"transform(t, (x, i) -> {element_sql('x.e', 'x.k', 'get(w, i)')})")
+    from_array = let_sql("t", tagged, f"CASE WHEN exists(t, x -> x.k = 'double') THEN {exact} ELSE {plain} END")
     from_string = f"array({element_sql(v, chr(39) + 'string' + chr(39))})"
     return f"CASE {kind} WHEN 'array' THEN {from_array} WHEN 'string' THEN {from_string} END"

@@ -62,7 +62,7 @@ def parse_records(df: DataFrame, body_col: str = "body") -> DataFrame:
     return df.select("*", col(malformed, "_malformed"))
 
 
-def field_views(df: DataFrame) -> DataFrame:
+def field_views(df: DataFrame, body_col: str = "body") -> DataFrame:
     """Add, for each read key, its kind (``_kind_*``), and its text or elements.
 
     Needs the columns of :func:`parse_records`.
@@ -74,7 +74,7 @@ def field_views(df: DataFrame) -> DataFrame:
     df = df.select("*", *kinds)
     views = [col(f"CASE WHEN _kind_{f} = 'string' THEN CAST(_parsed.{ident(f)} AS STRING) END", f"_string_{f}")
              for f in vocab.STRING_FIELDS]
-    views += [col(J.list_elements_sql(f"_parsed.{ident(f)}", f"_kind_{f}", f"_arr_{f}"), f"_values_{f}")
+    views += [col(J.list_elements_sql(f"_parsed.{ident(f)}", f"_kind_{f}", f"_arr_{f}", ident(body_col), f), f"_values_{f}")
               for f in vocab.LIST_FIELDS]
     return df.select("*", *views)
 
@@ -187,7 +187,7 @@ def validate_records(df: DataFrame) -> DataFrame:
 
 def prepare_records(df: DataFrame, body_col: str = "body") -> DataFrame:
     """Parse, view and validate: everything the rules need, per record."""
-    return validate_records(field_views(parse_records(df, body_col)))
+    return validate_records(field_views(parse_records(df, body_col), body_col))
 
 
 INTERNAL_COLUMNS = ("_parsed", "_malformed", "_digest", "_single", "_check", "_upstream_error")

@@ -119,6 +119,19 @@ def test_whole_bodies(spark):
     assert got[f"k{len(WHOLE_BODIES) - 2}"].url_item == "http://example.org/b"
 
 
+def test_numbers_keep_their_text(spark):
+    # Numbers as a body may write them, beside a string that looks like more of them.
+    integers = ["12345678901234567890", "-" + "9" * 45, "1931"]
+    others = ["1.0", "1e3", "1e999", "-0.50", "2E-7", "123456789012345678901.5"]
+    numbers = ", ".join(integers + others)
+    body = f'{{"url_item": "http://example.org/i", "sort": 1.5, "date_ss": ["a \\\\\\", [1.5, 2", {numbers}, true], "title_ss": [7, 8.0]}}'
+    df = spark.createDataFrame([Row(record_key="k", value=bytearray(body.encode()))])
+    row = R.prepare_records(R.decode_records(df)).select("_values_date_ss", "_values_title_ss").first()
+    typed = lambda texts, name: [(text, N.XSD + name) for text in texts]
+    assert [(v.text, v.datatype) for v in row[0]] == [('a \\", [1.5, 2', None), *typed(integers, "integer"), *typed(others, "double"), ("true", N.XSD + "boolean")]
+    assert [(v.text, v.datatype) for v in row[1]] == [*typed(["7"], "integer"), *typed(["8.0"], "double")]
+
+
 def _compare_with_naive(spark, folder):
     df = spark.read.parquet(f"{folder}/harvest_records.parquet")
     mapped = G.map_records(R.decode_records(df), id_col="record_key")
