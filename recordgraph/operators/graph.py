@@ -32,11 +32,15 @@ def map_records(df: DataFrame, mapping: Sequence[Rule] = CATALOGUE_MAPPING, body
     row, with a null graph and its first failing check as the error. An
     ``error_code`` column already on the input (from decoding) is kept.
     """
-    prepared = R.prepare_records(df, body_col)
     rid = T.record_hash(F.col(id_col).cast("string") if id_col else F.lit(None).cast("string"), F.col(body_col))
+    return map_prepared(R.prepare_records(df, body_col), rid, mapping)
+
+
+def map_prepared(prepared: DataFrame, record_hash: Column, mapping: Sequence[Rule] = CATALOGUE_MAPPING) -> DataFrame:
+    """:func:`map_records` for records that are already parsed, viewed and validated."""
     ok = "error_code IS NULL"
     prepared = prepared.select(
-        "*", rid.alias("record_hash"),
+        "*", record_hash.alias("record_hash"),
         col("CASE WHEN error_code IS NOT NULL THEN concat(error_code, ': ', error_field) END", "error_message"),
         col(f"CASE WHEN {ok} THEN _string_url_item END", "url_item"),
         col(f"CASE WHEN {ok} AND _kind_reference_image_md5 = 'string' THEN {R.THUMBNAIL_SQL} END", "thumb_iri"),

@@ -55,3 +55,13 @@ def turtle_document(graph: Column) -> Column:
     return F.when(graph.isNotNull(),
                   F.concat(F.lit(PREFIX_HEADER), F.array_join(lines, "\n"),
                            F.when(F.size(graph) > 0, F.lit("\n")).otherwise(F.lit(""))))
+
+
+def ntriples_line(t: Column) -> Column:
+    """A triple as a line of N-Triples: IRIs in full, literals escaped so that every line break is part of an escape."""
+    def term(value: Column) -> Column:
+        return F.when(value.startswith("_:"), value).otherwise(F.concat(F.lit("<"), value, F.lit(">")))
+
+    literal = F.concat(turtle_string(t["object"]), F.coalesce(F.concat(F.lit("^^<"), t["datatype"], F.lit(">")), F.lit("")))
+    return F.concat(term(t["subject"]), F.lit(" "), term(t["predicate"]), F.lit(" "),
+                    F.when(t["object_kind"] == "literal", literal).otherwise(term(t["object"])), F.lit(" ."))

@@ -14,9 +14,11 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions import terms as T
 from ..operators import errors as E
 from ..operators import graph as G
 from ..operators.layout import DEFAULT_PARTITIONS, rebalance
+from ..operators.repair import prepare_repaired
 from ..operators.turtle import turtle_document
 from ..sources import avro as A
 from ..sources import directory as D
@@ -177,6 +179,27 @@ def write_triples_table(mapped: DataFrame, triples_path: str, rejects_path: str,
     return {"n_read": got["n_records"], "n_mapped": got["n_mapped"], "n_rejected": got["n_failed"]}
 
 
+def repair_rejects(rejects: DataFrame, path: str, id_col: str = "record_key", value_col: str = "value") -> DataFrame:
+    """Repair failed records, map them again, and write what came of it under ``path``.
+
+    ``records`` has every row as it was, with ``remaining_code``, the first check that it still fails, and its graph;
+    ``triples`` has the graphs of those that map now, and ``quarantine`` the others, bytes unchanged. ``rejects`` needs an
+    ``error_code``. Returns ``records``.
+    """
+    spark = rejects.sparkSession
+    prepared = prepare_repaired(rejects.withColumnRenamed("error_code", "_first_code"), value_col)
+    # Two records that become equal by repair keep their own nodes.
+    identity = T.record_hash(F.col(id_col).cast("string"), F.md5(F.col(value_col)))
+    mapped = G.map_prepared(prepared, identity)
+    others = [c for c in rejects.columns if c != "error_code"]
+    (mapped.select(*others, F.col("_first_code").alias("error_code"), F.col("error_code").alias("remaining_code"), "graph")
+     .write.mode("errorifexists").parquet(f"{path}/records"))
+    records = spark.read.parquet(f"{path}/records")
+    G.to_triples(records, keep=(id_col,)).write.parquet(f"{path}/triples")
+    records.where(F.col("remaining_code").isNotNull()).drop("graph").write.parquet(f"{path}/quarantine")
+    return records
+
+
 def write_partitioned_turtle(mapped: DataFrame, path: str, partition_col: str = "collection_id") -> None:
     """Turtle of every mapped row with its key, in a folder partitioned by ``partition_col``.
 

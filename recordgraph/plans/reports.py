@@ -21,7 +21,7 @@ from ..operators import records as R
 from ..operators.rules import PROVIDED_LABEL
 from ..operators.tally import tally
 from ..session import ship_code
-from ..sources.tables import harvest_feed, mapped_feed, read_table
+from ..sources.tables import harvest_feed, mapped_feed, prepared_feed, read_table, spread
 
 ROLE = r"^_:b[0-9a-f]{32}_([a-z]+?)[0-9]*$"
 AGENT_ROLES = {"creator": "creator", "contributor": "contributor", "provider": "data_provider"}
@@ -333,3 +333,39 @@ def collection_title_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame
     df = df.join(registry, "collection_id")
     return df.where(~F.array_contains("titles", F.col("registry_name"))).select(
         "record_key", "batch_id", "collection_id", "registry_name", F.array_sort("titles").alias("titles"))
+
+
+@F.pandas_udf(T.StringType())
+def _folded(texts: pd.Series) -> pd.Series:
+    """Texts in Unicode NFKC form and lower case."""
+    return texts.str.normalize("NFKC").str.lower()
+
+
+def rights_statement_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rights literals per statement, read without case, punctuation, spacing and compatibility forms, over both feeds.
+
+    Equal texts are counted together before they are normalised, so Python sees each text once for each collection.
+    """
+    ship_code(spark)
+    partners = R.prepare_records(spread(read_table(spark, tables_dir, "partner_records")))
+    plain = F.filter(R.values_col("rights_ss"), lambda v: v["datatype"].isNull())
+    texts = F.explode(F.array_distinct(F.transform(plain, lambda v: v["text"]))).alias("text")
+    rows = [feed.where(F.col("error_code").isNull()).select("collection_id", texts) for feed in (prepared_feed(spark, tables_dir), partners)]
+    counted = rows[0].union(rows[1]).groupBy("text", "collection_id").agg(F.count(F.lit(1)).alias("n"))
+    statement = F.trim(F.regexp_replace(_folded("text"), r"[^\p{L}\p{M}\p{N}]+", " "))
+    return counted.withColumn("statement", statement).groupBy("statement").agg(
+        F.count_distinct("text").alias("n_writings"), F.sum("n").alias("n_literals"), F.count_distinct("collection_id").alias("n_collections"))
+
+
+# A year from 1000 to 2099 that stands alone among digits, with the s of a decade.
+YEAR = r"(?<![0-9])(?:1[0-9]{3}|20[0-9]{2})(?![0-9])s?"
+
+
+def date_span_years(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The first and last year that each date of the mapped records names; a decade such as 1930s ends in 1939."""
+    dates = prepared_feed(spark, tables_dir).where(F.col("error_code").isNull()).select(
+        "record_key", "batch_id", F.posexplode(R.values_col("date_ss")).alias("position", "date"))
+    years = F.regexp_extract_all(F.col("date.text"), F.lit(YEAR), F.lit(0))
+    first = F.array_min(F.transform(years, lambda y: F.left(y, F.lit(4)).cast("int")))
+    last = F.array_max(F.transform(years, lambda y: F.left(y, F.lit(4)).cast("int") + F.when(y.endswith("s"), 9).otherwise(0)))
+    return dates.select("record_key", "batch_id", "position", F.col("date.text").alias("label"), first.alias("begin_year"), last.alias("end_year"))
