@@ -35,3 +35,10 @@ def split_errors(mapped: DataFrame) -> tuple[DataFrame, DataFrame]:
 def outcome(mapped: DataFrame) -> DataFrame:
     """Adds ``outcome``: ``mapped`` or ``rejected``."""
     return mapped.withColumn("outcome", F.when(F.col("error_code").isNull(), "mapped").otherwise("rejected"))
+
+
+def write_outcomes(mapped: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write every row under its outcome in one pass; return the (mapped, rejected) rows as stored."""
+    outcome(mapped).write.mode("errorifexists").partitionBy("outcome").parquet(path)
+    stored = mapped.sparkSession.read.schema(outcome(mapped).schema).parquet(path)
+    return stored.where("outcome = 'mapped'"), stored.where("outcome = 'rejected'")

@@ -9,9 +9,10 @@ reports, so no job reads its input twice just to count it.
 from __future__ import annotations
 
 import traceback
+from collections.abc import Callable
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import terms as T
@@ -20,6 +21,7 @@ from ..operators import graph as G
 from ..operators.layout import DEFAULT_PARTITIONS, rebalance
 from ..operators.repair import prepare_repaired
 from ..operators.turtle import turtle_document
+from ..session import new_scratch_path
 from ..sources import avro as A
 from ..sources import directory as D
 from ..sources import sequencefile as S
@@ -44,7 +46,7 @@ def read_report(spark: SparkSession, report_path: str) -> DataFrame:
 
 
 def _failure(job: str, error: BaseException, folder: str | None = None) -> dict:
-    detail = "".join(traceback.format_exception_only(type(error), error)).strip()
+    detail = "".join(traceback.format_exception(type(error), error, error.__traceback__, limit=3)).strip()
     return {"job": job, "folder": folder, "status": "Failed", "detail": detail}
 
 
@@ -85,77 +87,111 @@ def map_sequencefile(spark: SparkSession, src: str, dst: str, report_path: str |
     """Keyed JSON values to keyed Turtle in a compressed SequenceFile, error codes inline."""
     try:
         mapped = G.map_records(S.read_sequencefile(spark, src), body_col="body", id_col="key")
-        # The SequenceFile writer is an RDD action, which observations do not see,
-        # so the mapped pairs are persisted once and counted by one aggregation.
-        out = mapped.select("key", "error_code", F.coalesce(F.col("error_code"), turtle_document(F.col("graph")))
-                            .alias("value")).persist(StorageLevel.MEMORY_AND_DISK)
-        try:
-            ok = F.col("error_code").isNull()
-            counts = out.agg(F.count(F.lit(1)).alias("n"), F.count_if(ok).alias("m")).first()
-            S.write_sequencefile(out.select("key", "value"), dst)
-        finally:
-            out.unpersist()
-        row = {"job": "job_sequencefile", "folder": None, "status": "Done", "n_records": counts["n"],
-               "n_mapped": counts["m"], "n_failed": counts["n"] - counts["m"], "detail": ""}
+        out = mapped.select("key", F.coalesce(F.col("error_code"), turtle_document(F.col("graph"))).alias("value"),
+                            F.col("error_code").isNotNull().alias("failed"))
+        n_records, n_failed = S.write_sequencefile(out, dst, flag_col="failed")
+        row = {"job": "job_sequencefile", "folder": None, "status": "Done", "n_records": n_records,
+               "n_mapped": n_records - n_failed, "n_failed": n_failed, "detail": ""}
     except Exception as error:  # the run's outcome is reported, not raised
         row = _failure("job_sequencefile", error)
     append_report(spark, report_path, [row])
     return row
 
 
+def _folder_report(spark: SparkSession, job: str, folders: list[str], run: Callable[[DataFrame], DataFrame], report_path: str | None) -> DataFrame:
+    """Run a job over folders and report one row for each, also for a folder without files, and when the job fails.
+
+    ``run`` takes the folders' names (column ``folder``) and returns their rows, those without counts as zero.
+    """
+    names = sorted({folder.rstrip("/").rpartition("/")[2] for folder in folders})
+    try:
+        found = run(spark.createDataFrame([(name,) for name in names], "folder string"))
+        counts = [F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("n_records", "n_mapped", "n_failed")]
+        # One row per folder the caller listed, so the report is small enough to keep.
+        rows = [row.asDict() for row in found.select(F.lit(job).alias("job"), "folder", "status", *counts, "detail").collect()]
+    except Exception as error:  # the run's outcome is reported, not raised
+        rows = [_failure(job, error, name) for name in names]
+    report = spark.createDataFrame([tuple(r.get(c) for c in REPORT_COLUMNS) for r in rows], REPORT_SCHEMA)
+    append_report(spark, report_path, report)
+    return report
+
+
 def map_directory(spark: SparkSession, folders: list[str], dst: str, include_all: bool = False,
-                  report_path: str | None = None) -> DataFrame:
+                  report_path: str | None = None, failures_path: str | None = None) -> DataFrame:
     """JSON files of each folder to same-named Turtle files in ``dst/<folder>``, failures skipped.
 
     Returns the per-folder report (files read, mapped, failed); it is also
-    appended to ``report_path`` when given. The mapped rows are persisted
-    once so that counting and writing share one read.
+    appended to ``report_path`` when given. ``failures_path`` gets a new table
+    with each file that did not map and the reason. Files are read and mapped
+    once, into a table that feeds the counts, the failures and the output.
     """
-    records = D.read_directory(spark, folders, include_all)
-    mapped = G.map_records(records, body_col="body", id_col="key")
-    mapped = mapped.select("folder", "key", "error_code",
-                           turtle_document(F.col("graph")).alias("turtle")).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        ok = F.col("error_code").isNull()
-        report = (mapped.groupBy("folder").agg(F.count(F.lit(1)).alias("n_records"),
-                                               F.count_if(ok).alias("n_mapped"), F.count_if(~ok).alias("n_failed"))
-                  .select(F.lit("job_directory").alias("job"), "folder", F.lit("Done").alias("status"),
-                          "n_records", "n_mapped", "n_failed", F.lit("").alias("detail")))
-        D.write_files(mapped.where(ok), dst, body_col="turtle")
-        # One row per folder the caller listed, so the report is small enough to keep.
-        report = spark.createDataFrame(report.collect(), REPORT_SCHEMA)
-        append_report(spark, report_path, report)
-        return report
-    finally:
-        mapped.unpersist()
+    def run(names: DataFrame) -> DataFrame:
+        mapped = G.map_records(D.read_directory(spark, folders, include_all), body_col="body", id_col="key")
+        table = new_scratch_path(spark, "mapped-files")
+        mapped.select("folder", "key", "error_code", "error_field", turtle_document(F.col("graph")).alias("turtle")).write.parquet(table)
+        files, ok = spark.read.parquet(table), F.col("error_code").isNull()
+        if failures_path:
+            files.where(~ok).select("folder", F.col("key").alias("file_name"), "error_code", "error_field").write.mode("errorifexists").parquet(failures_path)
+        D.write_files(files.where(ok), dst, body_col="turtle")
+        counts = files.groupBy("folder").agg(F.count(F.lit(1)).alias("n_records"), F.count_if(ok).alias("n_mapped"), F.count_if(~ok).alias("n_failed"))
+        return names.join(counts, "folder", "left").select("*", F.lit("Done").alias("status"), F.lit("").alias("detail"))
+
+    return _folder_report(spark, "job_directory", folders, run, report_path)
 
 
 def pack_directory(spark: SparkSession, folders: list[str], dst: str, include_all: bool = False,
-                   report_path: str | None = None) -> DataFrame:
-    """Pack each folder's files, unparsed, into ``OriginalRecord`` Avro under ``dst/folder=<name>``.
+                   report_path: str | None = None, num_files: int = 1) -> DataFrame:
+    """Pack each folder's files, unparsed, into ``num_files`` ``OriginalRecord`` Avro files under ``dst/folder=<name>``.
 
-    A folder holding any file that is not valid UTF-8 fails as a whole:
-    nothing of it is written and its report says Failed. All folders are
-    packed by one job, partitioned by folder. Returns the per-folder report.
+    A folder with fewer files than that gets one Avro file for each, and one
+    without any gets a valid Avro file without records. A folder holding any
+    file that is not valid UTF-8 fails as a whole: nothing of it is written and
+    its report says Failed. Returns the per-folder report.
     """
-    files = D.read_directory(spark, folders, include_all)
-    per_folder = files.groupBy("folder").agg(F.count(F.lit(1)).alias("n_records"),
-                                             F.count("error_code").alias("n_bad"))
-    good = per_folder.where(F.col("n_bad") == 0).select("folder")
-    packed = files.join(good, "folder", "left_semi").select("folder", "body")
-    (packed.write.format(A.AVRO_FORMAT).mode("errorifexists").partitionBy("folder")
+    def run(names: DataFrame) -> DataFrame:
+        table = new_scratch_path(spark, "read-files")
+        D.read_directory(spark, folders, include_all).write.parquet(table)
+        files = spark.read.parquet(table)
+        counts = files.groupBy("folder").agg(F.count(F.lit(1)).alias("n_records"), F.count("error_code").alias("n_bad"))
+        found = names.join(counts, "folder", "left")
+        bad = F.coalesce(F.col("n_bad"), F.lit(0)) > 0
+        _write_packed(files, found.where(~bad).select("folder", F.coalesce("n_records", F.lit(0)).alias("n_records")), dst, num_files)
+        fault = F.concat(F.col("n_bad").cast("string"), F.lit(" file(s) are not valid UTF-8"))
+        return found.select("folder", F.when(bad, "Failed").otherwise("Done").alias("status"), "n_records",
+                            F.when(~bad, F.col("n_records")).alias("n_mapped"), F.col("n_bad").alias("n_failed"), F.when(bad, fault).otherwise("").alias("detail"))
+
+    return _folder_report(spark, "job_pack", folders, run, report_path)
+
+
+def _write_packed(files: DataFrame, folders: DataFrame, dst: str, num_files: int) -> None:
+    """Write the bodies of the listed folders, each in ``num_files`` parts, a task for each part."""
+    spark = files.sparkSession
+    listed = [(row["folder"], number, row["n_records"]) for number, row in enumerate(folders.orderBy("folder").collect())]
+    places = spark.createDataFrame(listed, "folder string, number int, n_records bigint")
+    # Names alone are numbered, so contents move once.
+    turn = (F.row_number().over(Window.partitionBy("folder").orderBy("key")) - 1) % num_files
+    parts = files.select("folder", "key").withColumn("turn", turn).join(places, "folder").select(
+        "folder", "key", (F.col("number") * num_files + F.col("turn")).cast("int").alias("part"))
+    packed = files.join(parts, ["folder", "key"]).repartitionById(max(1, len(listed) * num_files), F.col("part")).select("folder", "body")
+    (packed.write.format(A.AVRO_FORMAT).mode("errorifexists").partitionBy("folder").option("maxRecordsPerFile", 0)
      .option("avroSchema", ORIGINAL_RECORD_SCHEMA).option("compression", "uncompressed").save(dst))
-    ok = F.col("n_bad") == 0
-    report = per_folder.select(
-        F.lit("job_pack").alias("job"), "folder", F.when(ok, "Done").otherwise("Failed").alias("status"),
-        "n_records", F.when(ok, F.col("n_records")).alias("n_mapped"), F.when(ok, F.lit(0)).cast("bigint")
-        .alias("n_failed"),
-        F.when(~ok, F.concat(F.col("n_bad").cast("string"), F.lit(" file(s) are not valid UTF-8")))
-        .otherwise(F.lit("")).alias("detail"))
-    # One row per folder the caller listed, so the report is small enough to keep.
-    report = spark.createDataFrame(report.collect(), REPORT_SCHEMA)
-    append_report(spark, report_path, report)
-    return report
+    empty = [name for name, _, n in listed if not n]
+    if empty:
+        model = new_scratch_path(spark, "empty-avro")
+        A.write_original_records(spark.createDataFrame([], "body string").coalesce(1), model)
+        A.copy_part(spark, model, [f"{dst.rstrip('/')}/{D.partition_folder('folder', name)}" for name in empty])
+
+
+def packed_folders(spark: SparkSession, dst: str) -> DataFrame:
+    """``folder``, ``n_files`` and ``n_records`` of everything :func:`pack_directory` wrote, from the files themselves."""
+    parts = D.partition_files(spark, dst, "folder", "*.avro").groupBy("folder").agg(F.count(F.lit(1)).alias("n_files"))
+    records = read_packed(spark, dst).groupBy("folder").agg(F.count(F.lit(1)).alias("n_records"))
+    return parts.join(records, "folder", "left").select("folder", "n_files", F.coalesce("n_records", F.lit(0)).cast("bigint").alias("n_records"))
+
+
+def read_packed(spark: SparkSession, dst: str) -> DataFrame:
+    """``folder`` and ``body`` of every packed file."""
+    return spark.read.format(A.AVRO_FORMAT).schema("body string, folder string").load(dst).select("folder", "body")
 
 
 def write_triples_table(mapped: DataFrame, triples_path: str, rejects_path: str,

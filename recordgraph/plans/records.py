@@ -17,6 +17,7 @@ from ..operators import graph as G
 from ..operators import records as R
 from ..operators import rules
 from ..operators.turtle import compact_iri, turtle_document
+from ..session import new_scratch_path
 from ..sources.tables import harvest_feed, mapped_feed, prepared_feed, read_table, spread
 
 TRIPLE_COLUMNS = ("record_key",) + T.TRIPLE_FIELDS
@@ -128,8 +129,10 @@ def count_records(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def errors_skip(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Each row's outcome, mapped or rejected, with its error code."""
-    return E.outcome(mapped_feed(spark, tables_dir)).select("record_key", "batch_id", "outcome", "error_code")
+    """Mapped and rejected rows, written apart in one pass, each with its outcome and error code."""
+    rows = mapped_feed(spark, tables_dir).select("record_key", "batch_id", "error_code", "graph")
+    mapped, rejected = E.write_outcomes(rows, new_scratch_path(spark, "outcomes"))
+    return mapped.union(rejected).select("record_key", "batch_id", "outcome", "error_code")
 
 
 def errors_inline_class(spark: SparkSession, tables_dir: str) -> DataFrame:

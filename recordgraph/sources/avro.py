@@ -37,69 +37,30 @@ def write_original_records(df: DataFrame, path: str, mode: str = "errorifexists"
     write_avro(df.select("body"), path, mode=mode, avro_schema=ORIGINAL_RECORD_SCHEMA, compression="uncompressed")
 
 
-def _read_long(buf: bytes, pos: int) -> tuple[int, int]:
-    """A zig-zag variable-length long from an Avro binary buffer."""
-    shift = result = 0
-    while True:
-        b = buf[pos]
-        pos += 1
-        result |= (b & 0x7F) << shift
-        shift += 7
-        if not b & 0x80:
-            return (result >> 1) ^ -(result & 1), pos
-
-
-def parse_avro_header(head: bytes) -> dict[str, bytes]:
-    """Metadata map (``avro.schema``, ``avro.codec``) of an Avro object container file header."""
-    if head[:4] != b"Obj\x01":
-        raise ValueError("not an Avro object container file")
-    pos, meta = 4, {}
-    while True:
-        count, pos = _read_long(head, pos)
-        if count == 0:
-            return meta
-        if count < 0:
-            count = -count
-            _, pos = _read_long(head, pos)
-        for _ in range(count):
-            klen, pos = _read_long(head, pos)
-            key = head[pos:pos + klen].decode()
-            pos += klen
-            vlen, pos = _read_long(head, pos)
-            meta[key] = head[pos:pos + vlen]
-            pos += vlen
-            if pos > len(head):
-                raise IndexError("the header goes on beyond these bytes")
-
-
-def avro_file_schemas(spark: SparkSession, path: str, head_bytes: int = 1 << 16) -> list[dict]:
-    """Schema and codec of each Avro part under ``path``, read from the file headers.
-
-    Only the header of each part is read, through Hadoop's file system, so any
-    path Spark can read works. Longer headers take more than ``head_bytes``.
-    """
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
+def avro_file_schemas(spark: SparkSession, path: str) -> list[dict]:
+    """Schema and codec of each Avro part under ``path``, from the file headers, on any file system Spark can read."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
     root = jvm.org.apache.hadoop.fs.Path(path)
-    fs = root.getFileSystem(conf)
     out = []
-    for status in fs.listStatus(root):
+    for status in root.getFileSystem(conf).listStatus(root):
         name = status.getPath().getName()
         if not status.isFile() or not name.endswith(".avro"):
             continue
-        stream = fs.open(status.getPath())
+        source = jvm.org.apache.avro.mapred.FsInput(status.getPath(), conf)
+        reader = jvm.org.apache.avro.file.DataFileReader(source, jvm.org.apache.avro.generic.GenericDatumReader())
         try:
-            buf, meta = b"", None
-            while meta is None:
-                more = min(max(head_bytes, len(buf)), status.getLen() - len(buf))
-                buf += bytes(jvm.org.apache.commons.io.IOUtils.toByteArray(stream, more))
-                try:
-                    meta = parse_avro_header(buf)
-                except IndexError:
-                    if len(buf) >= status.getLen():
-                        raise ValueError(f"{name} ends within its header") from None
+            out.append({"file": name, "schema": json.loads(reader.getSchema().toString()), "codec": reader.getMetaString("avro.codec") or "null"})
         finally:
-            stream.close()
-        schema = json.loads(meta["avro.schema"].decode())
-        out.append({"file": name, "schema": schema, "codec": meta.get("avro.codec", b"null").decode()})
+            reader.close()
     return out
+
+
+def copy_part(spark: SparkSession, folder: str, targets: list[str]) -> None:
+    """Copy the single Avro part of ``folder`` into each target folder, for parts too small to deserve a job each."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    paths = jvm.org.apache.hadoop.fs.Path
+    store = paths(folder).getFileSystem(conf)
+    (part,) = [s.getPath() for s in store.listStatus(paths(folder)) if s.getPath().getName().endswith(".avro")]
+    for target in targets:
+        copy = paths(paths(target), part.getName())
+        jvm.org.apache.hadoop.fs.FileUtil.copy(store, part, copy.getFileSystem(conf), copy, False, conf)

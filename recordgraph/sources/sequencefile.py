@@ -7,13 +7,18 @@ RDD and become a DataFrame with an explicit schema right away.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.records import decode_records
 from ..session import ship_code
 from ..vocab import DEFAULT_CODEC
 
-PAIR_SCHEMA = T.StructType([T.StructField("key", T.StringType()), T.StructField("value", T.BinaryType())])
+# Column types for the key classes that Hadoop stores; keys of other classes become text.
+KEY_TYPES = {
+    "Text": T.StringType(), "BytesWritable": T.BinaryType(), "BooleanWritable": T.BooleanType(), "IntWritable": T.IntegerType(),
+    "LongWritable": T.LongType(), "FloatWritable": T.FloatType(), "DoubleWritable": T.DoubleType(),
+}
 
 
 def _as_bytes(value):
@@ -25,19 +30,29 @@ def _as_bytes(value):
     return bytes(value)
 
 
-def _as_text(key):
-    """Byte keys are read as UTF-8, with escapes for other bytes; numbers become their decimal text."""
-    if isinstance(key, (bytes, bytearray)):
-        return key.decode("utf-8", "backslashreplace")
-    return None if key is None else str(key)
+def key_type(spark: SparkSession, path: str) -> T.DataType:
+    """The column type of a SequenceFile's keys, from the header of its first part."""
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(conf)
+    for found in fs.globStatus(root) or []:
+        for status in [found] if found.isFile() else fs.listStatus(found.getPath()):
+            if status.isFile() and not status.getPath().getName().startswith(("_", ".")):
+                reader = jvm.org.apache.hadoop.io.SequenceFile.Reader(fs, status.getPath(), conf)
+                try:
+                    return KEY_TYPES.get(reader.getKeyClassName().rpartition(".")[2], T.StringType())
+                finally:
+                    reader.close()
+    return T.StringType()
 
 
 def read_sequencefile_pairs(spark: SparkSession, path: str) -> DataFrame:
-    """``(key STRING, value BINARY)`` pairs of a SequenceFile, byte or text values alike."""
+    """``(key, value BINARY)`` pairs of a SequenceFile, keys in the type they are stored in, byte or text values alike."""
     ship_code(spark)
-    rdd = spark.sparkContext.sequenceFile(path).map(
-        lambda kv: (_as_text(kv[0]), _as_bytes(kv[1])))
-    return spark.createDataFrame(rdd, PAIR_SCHEMA)
+    kind = key_type(spark, path)
+    as_key = {T.StringType(): lambda key: None if key is None else str(key), T.BinaryType(): _as_bytes}.get(kind, lambda key: key)
+    rdd = spark.sparkContext.sequenceFile(path).map(lambda pair: (as_key(pair[0]), _as_bytes(pair[1])))
+    return spark.createDataFrame(rdd, T.StructType([T.StructField("key", kind), T.StructField("value", T.BinaryType())]))
 
 
 def read_sequencefile(spark: SparkSession, path: str) -> DataFrame:
@@ -46,12 +61,20 @@ def read_sequencefile(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_sequencefile(df: DataFrame, path: str, key_col: str = "key", value_col: str = "value",
-                       codec: str | None = DEFAULT_CODEC) -> None:
+                       codec: str | None = DEFAULT_CODEC, flag_col: str | None = None) -> tuple[int, int]:
     """Write (key, value) pairs; text values become ``Text``, byte values ``BytesWritable``.
 
-    Compressed with ``codec``, by default Hadoop's ``DefaultCodec``.
+    Compressed with ``codec``, by default Hadoop's ``DefaultCodec``. Returns how many pairs were written, and how many of them
+    have a true ``flag_col``, both counted by the tasks that write.
     """
     ship_code(df.sparkSession)
-    pairs = df.select(key_col, value_col).rdd.map(
-        lambda r: (r[0], bytearray(r[1]) if isinstance(r[1], (bytes, bytearray)) else r[1]))
-    pairs.saveAsSequenceFile(path, codec)
+    context = df.sparkSession.sparkContext
+    written, flagged = context.accumulator(0), context.accumulator(0)
+
+    def pair(row):
+        written.add(1)
+        flagged.add(int(bool(row[2])))
+        return row[0], bytearray(row[1]) if isinstance(row[1], (bytes, bytearray)) else row[1]
+
+    df.select(key_col, value_col, F.col(flag_col) if flag_col else F.lit(False)).rdd.map(pair).saveAsSequenceFile(path, codec)
+    return written.value, flagged.value

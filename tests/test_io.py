@@ -123,13 +123,68 @@ def test_folders_that_leave_the_target_are_refused(spark, tmp_path):
     assert not (tmp_path / "escaped").exists()
 
 
-def test_byte_and_number_keys_become_their_text(spark, tmp_path):
-    for name, keys in (("bytes", [bytearray(b"ab"), bytearray(b"\xff")]), ("numbers", [7, 8])):
-        spark.sparkContext.parallelize([(k, "{}") for k in keys]).saveAsSequenceFile(str(tmp_path / name))
-    assert {r.key for r in S.read_sequencefile(spark, str(tmp_path / "bytes")).collect()} == {"ab", "\\xff"}
-    assert {r.key for r in S.read_sequencefile(spark, str(tmp_path / "numbers")).collect()} == {"7", "8"}
-
-
-def test_avro_headers_longer_than_the_first_read(spark, tmp_path):
-    A.write_original_records(spark.createDataFrame([Row(body=VALID)]), str(tmp_path / "orig"))
-    assert A.avro_file_schemas(spark, str(tmp_path / "orig"), head_bytes=10) == A.avro_file_schemas(spark, str(tmp_path / "orig"))
+def test_keys_keep_the_type_they_were_stored_in(spark, tmp_path):
+    stored = {"binary": [bytearray(b"ab"), bytearray(b"\xff")], "int": [7, -8], "bigint": [2**40, 2**41], "double": [0.5, 2.0],
+              "boolean": [True, False], "string": ["a", "é"]}
+    for kind, keys in stored.items():
+        spark.sparkContext.parallelize([(k, "{}") for k in keys]).saveAsSequenceFile(str(tmp_path / kind))
+        got = S.read_sequencefile(spark, str(tmp_path / kind))
+        assert dict(got.dtypes)["key"] == kind
+        assert sorted(r.key for r in got.collect()) == sorted(keys)
+        assert jobs.map_sequencefile(spark, str(tmp_path / kind), str(tmp_path / f"{kind}-out"))["n_failed"] == 2
+        back = S.read_sequencefile_pairs(spark, str(tmp_path / f"{kind}-out"))
+        assert sorted(r.key for r in back.collect()) == sorted(keys) and dict(back.dtypes)["key"] == kind
+
+
+def test_avro_headers_of_any_length(spark, tmp_path):
+    schema = ORIGINAL_RECORD_SCHEMA.replace('"namespace"', f'"doc": "{"long " * 50_000}", "namespace"')
+    A.write_avro(spark.createDataFrame([Row(body=VALID)]), str(tmp_path / "orig"), avro_schema=schema)
+    (meta, *_) = A.avro_file_schemas(spark, str(tmp_path / "orig"))
+    assert meta["schema"]["name"] == "OriginalRecord" and len(meta["schema"]["doc"]) == 250_000 and meta["codec"] == "snappy"
+
+
+def test_files_on_a_file_system_given_by_uri(spark, tmp_path):
+    uri = (tmp_path / "out").as_uri()
+    df = spark.createDataFrame([("f g%", "a b+%.json", "é\n"), ("g", ".hidden", "")], "folder string, key string, body string")
+    D.write_files(df, uri)
+    D.write_files(df, uri)
+    assert sorted(tuple(r) for r in D.read_written_files(spark, uri).collect()) == [("f g%", "a b+%.json", "é\n"), ("g", ".hidden", "")]
+    assert sorted(os.listdir(tmp_path / "out")) == ["f g%", "g"]
+
+
+def _folders(root, sizes):
+    for name, texts in sizes.items():
+        (root / name).mkdir(parents=True)
+        for i, text in enumerate(texts):
+            (root / name / f"{i}.json").write_bytes(text)
+    return [str(root / name) for name in sizes]
+
+
+def test_every_folder_has_a_report_row(spark, tmp_path):
+    folders = _folders(tmp_path / "in", {"some": [VALID.encode(), BROKEN.encode()], "none": [], "bad": [b"\xff", b"{}"]})
+    (tmp_path / "in" / "none" / ".hidden").write_text("{}")
+    report, failures = str(tmp_path / "report"), str(tmp_path / "failures")
+    jobs.map_directory(spark, folders, str(tmp_path / "turtle"), report_path=report, failures_path=failures)
+    assert sorted(map(tuple, spark.read.parquet(failures).collect())) == [
+        ("bad", "0.json", "INVALID_UTF8", "body"), ("bad", "1.json", "MISSING_REQUIRED", "url_item"), ("some", "1.json", "MALFORMED_JSON", "body")]
+    jobs.pack_directory(spark, folders, str(tmp_path / "pack"), report_path=report)
+    again = jobs.pack_directory(spark, folders, str(tmp_path / "pack"), report_path=report).collect()
+    assert {r.status for r in again} == {"Failed"} and all("already exists" in r.detail for r in again)
+    rows = {(r.job, r.folder, r.status, r.n_records, r.n_mapped, r.n_failed) for r in jobs.read_report(spark, report).where("n_records is not null").collect()}
+    assert rows == {("job_directory", "some", "Done", 2, 1, 1), ("job_directory", "none", "Done", 0, 0, 0), ("job_directory", "bad", "Done", 2, 0, 2),
+                    ("job_pack", "some", "Done", 2, 2, 0), ("job_pack", "none", "Done", 0, 0, 0), ("job_pack", "bad", "Failed", 2, 0, 1)}
+    assert jobs.read_report(spark, report).count() == 9
+
+
+@pytest.mark.parametrize("num_files", [1, 3])
+def test_packing_into_a_number_of_files(spark, tmp_path, num_files):
+    sizes = {"many": 50, "2026": 3, "two": 2, "a b%=+": 0, "none": 0}
+    folders = _folders(tmp_path / "in", {name: [f"{name} {i % 7}\r\n ".encode() for i in range(n)] for name, n in sizes.items()})
+    jobs.pack_directory(spark, folders, str(tmp_path / "pack"), num_files=num_files)
+    got = sorted(tuple(r) for r in jobs.packed_folders(spark, str(tmp_path / "pack")).collect())
+    assert got == sorted((name, max(1, min(n, num_files)), n) for name, n in sizes.items())
+    bodies = sorted(tuple(r) for r in jobs.read_packed(spark, str(tmp_path / "pack")).collect())
+    assert bodies == sorted((name, f"{name} {i % 7}\r\n ") for name, n in sizes.items() for i in range(n))
+    for folder in os.listdir(tmp_path / "pack"):
+        if folder.startswith("folder="):
+            assert {m["schema"]["name"] for m in A.avro_file_schemas(spark, f"{(tmp_path / 'pack')}/{folder}")} == {"OriginalRecord"}
