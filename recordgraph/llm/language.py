@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import os
 import re
-import uuid
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -108,7 +107,7 @@ class Model:
 
 
 class Scorer:
-    """Log-likelihood of words under every language, remembered within a worker process."""
+    """Log-likelihood of words under every language, remembered within a task."""
 
     def __init__(self, model: Model):
         self.model, self.lattice = model, Lattice(model.pieces)
@@ -211,25 +210,20 @@ def fit(labelled: DataFrame, text_col: str = "text", label_col: str = "lang", pi
     return Model(languages, pieces, chance)
 
 
-_SCORERS: dict[str, Scorer] = {}
-
-
 def identify(docs: DataFrame, model: Model, text_col: str = "text") -> DataFrame:
     """``docs`` with ``lang_pred``, the likeliest language of each whole text, and ``score``, its posterior probability.
 
     A text that is null or has no letter gets ``und`` and 0. Input columns of those names are replaced.
     """
     ship_code(docs.sparkSession)
-    shared, name = docs.sparkSession.sparkContext.broadcast(model), uuid.uuid4().hex
+    shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("lang_pred string, score double")
     def predict(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
-        if name not in _SCORERS:  # one model per worker process at a time
-            _SCORERS.clear()
-            _SCORERS[name] = Scorer(shared.value)
+        scorer = Scorer(shared.value)  # goes with the task, as workers live on for other stages
         for batch in batches:
             for texts in stretches(batch, FRAME_CHARS):
-                yield pd.DataFrame(dict(zip(("lang_pred", "score"), _SCORERS[name].predict(texts), strict=True)))
+                yield pd.DataFrame(dict(zip(("lang_pred", "score"), scorer.predict(texts), strict=True)))
 
     found = "__found_language"
     return docs.withColumn(found, predict(F.col(text_col))).withColumns(
