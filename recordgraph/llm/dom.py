@@ -18,30 +18,31 @@ VOID = frozenset("area base br col embed hr img input link meta param source tra
 # Elements, and words in class, id and role, that mark what is not the article.
 ASIDE = frozenset("nav header footer aside menu form dialog".split())
 ASIDE_WORDS = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|side|aside|header|masthead|footer|comments?|"
+    r"(?:^|[_-])(?:ads?|advert\w*|adsense|sponsor\w*|promo\w*|banner|nav\w*|menu|breadcrumbs?|sidebar|side|aside|header|masthead|footer|comments?|"
     r"disqus|replies|respond|cookies?|consent|notice|notices|alert|popup|modal|overlay|newsletter|subscribe|signup|login|search|share|sharing|social|"
-    r"related|recommended|widget|toolbar|pagination|pager|copyright|disclaimer|complementary|contentinfo|navigation)(?:$|[\s_-])", re.IGNORECASE)
+    r"related|recommended|widget|toolbar|pagination|pager|copyright|disclaimer|complementary|contentinfo|navigation)(?:$|[_-])", re.IGNORECASE)
+# Names that say something else with one of these words: that a page has a sidebar, or where an article's title stands.
+NO_ASIDE = re.compile(r"(?:has|with|without|no|is|not)[_-]|(?:entry|post|article|story|content)[_-](?:header|title)$", re.IGNORECASE)
+
+
+def marks_aside(marks: str, text_only: bool) -> bool:
+    """True if a class, id or role marks what is not the article; on a paragraph or a heading, all of them must."""
+    names = [bool(ASIDE_WORDS.search(name)) and not NO_ASIDE.match(name) for name in marks.split()]
+    return all(names) if text_only and names else any(names)
 
 
 class Node:
     """A block element: its parts are texts and blocks in page order; inline markup leaves only its text."""
 
-    __slots__ = ("tag", "marks", "parts", "whole", "constant")
+    __slots__ = ("tag", "parts", "aside", "constant")
 
     def __init__(self, tag: str, marks: str = ""):
-        self.tag, self.marks, self.parts, self.whole, self.constant = tag, marks, [], None, False
+        self.tag, self.parts, self.constant = tag, [], False
+        self.aside = tag in ASIDE or marks_aside(marks, tag in CLOSED_BY_BLOCK)
 
     def blocks(self) -> list[Node]:
         return [p for p in self.parts if isinstance(p, Node)]
 
-    def text(self) -> str:
-        if self.whole is None:
-            self.whole = "\n".join(p.text() if isinstance(p, Node) else p for p in self.parts)
-        return self.whole
-
-    def is_aside(self) -> bool:
-        return self.tag in ASIDE or bool(self.marks and ASIDE_WORDS.search(self.marks))
-
 
 class _Builder(HTMLParser):
     def __init__(self):
@@ -70,7 +71,11 @@ class _Builder(HTMLParser):
             self.open.append(node)
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
-        self.handle_starttag(tag, attrs)
+        if tag != "svg":  # elsewhere in HTML, a slash closes nothing
+            self.handle_starttag(tag, attrs)
+
+    def parse_marked_section(self, i: int, report: int = 1) -> int:
+        return self.parse_bogus_comment(i)  # browsers take any of these for a comment; the parser would stop at unknown ones
 
     def handle_endtag(self, tag: str) -> None:
         if self.silent:
@@ -120,53 +125,65 @@ def mark_constant(page: Node, template: Set[int]) -> None:
         todo += node.blocks()
 
 
-def _weight(node: Node, held: dict[int, int]) -> int:
-    """Characters of varying text outside asides."""
-    if id(node) not in held:
-        held[id(node)] = 0 if node.constant or node.is_aside() else sum(
-            _weight(p, held) if isinstance(p, Node) else len(p.strip()) for p in node.parts)
-    return held[id(node)]
+def _sizes(page: Node) -> dict[int, tuple[int, int]]:
+    """For every block, by its ``id()``: characters of varying text outside asides, and of all text."""
+    order, todo = [], [page]
+    while todo:
+        order.append(node := todo.pop())
+        todo += node.blocks()
+    sizes: dict[int, tuple[int, int]] = {}
+    for node in reversed(order):
+        parts = [sizes[id(p)] if isinstance(p, Node) else (len(p.strip()),) * 2 for p in node.parts]
+        varying, whole = (sum(part[i] for part in parts) for i in range(2))
+        sizes[id(node)] = 0 if node.constant or node.aside else varying, whole
+    return sizes
 
 
-def _find(node: Node, tag: str) -> list[Node]:
-    found, todo = [], [node]
+def _outermost(page: Node, tag: str) -> list[Node]:
+    """The elements of a name that are in no aside and in no other of them, in page order."""
+    found, todo = [], [page]
     while todo:
-        at = todo.pop()
-        if at.tag == tag:
-            found.append(at)
-        todo += [b for b in at.blocks() if not b.is_aside()]
+        node = todo.pop()
+        if node.tag == tag:
+            found.append(node)
+        else:
+            todo += [b for b in reversed(node.blocks()) if not b.aside]
     return found
 
 
 def main_text(page: Node, template: Set[int] = frozenset(), certain: Set[int] = frozenset()) -> str:
-    """Blocks of the main content in page order: the article element if there is one, else the block that holds most varying text.
+    """Blocks of the main content in page order: the article elements if there are any, else the block with most varying text.
 
-    Blocks of the template are left out. Inside an article element only the ``certain`` ones count as such, and none if
-    nothing else would remain: then the article itself recurs.
+    Of several article elements, those much shorter than the longest are teasers. Blocks of the template are left out. Inside
+    an article element only the ``certain`` ones count as such, and none if nothing else would remain: then the article recurs.
     """
-    held: dict[int, int] = {}
-    marked = _find(page, "article") or _find(page, "main")
+    marked = [n for n in _outermost(page, "article") if not n.aside] or [n for n in _outermost(page, "main") if not n.aside]
     mark_constant(page, certain if marked else template)
+    sizes = _sizes(page)
     if marked:
-        root = max(reversed(marked), key=lambda n: (_weight(n, held), len(n.text())))
-    else:
-        root = page
-        while (inner := max(root.blocks(), key=lambda n: _weight(n, held), default=None)) and _weight(inner, held) > 0.8 * _weight(root, held) > 0 \
-                and inner.tag not in CLOSED_BY_BLOCK:
-            root = inner
-    blocks: list[str] = []
-    _read(root, blocks, drop_constant=not marked or _weight(root, held) > 0)
-    return "\n\n".join(blocks)
-
-
-def _read(node: Node, out: list[str], drop_constant: bool) -> None:
-    inline: list[str] = []
-    for part in [*node.parts, None]:
+        longest = max(sizes[id(n)] for n in marked)
+        varies = longest[0] > 0
+        return "\n\n".join(text for n in marked if 3 * sizes[id(n)][not varies] >= longest[not varies] for text in _read(n, varies))
+    root = page
+    while (inner := max(root.blocks(), key=lambda n: sizes[id(n)][0], default=None)) and sizes[id(inner)][0] > 0.8 * sizes[id(root)][0] > 0 \
+            and inner.tag not in CLOSED_BY_BLOCK:
+        root = inner
+    return "\n\n".join(_read(root, True))
+
+
+def _read(root: Node, drop_constant: bool) -> list[str]:
+    """The texts of a block and those in it, with white space joined."""
+    out, inline, todo = [], [], [iter(root.parts)]
+    while todo:
+        part = next(todo[-1], None)
         if isinstance(part, str):
             inline.append(part)
             continue
         if text := " ".join("".join(inline).split()):
             out.append(text)
         inline = []
-        if part is not None and not part.is_aside() and not (drop_constant and part.constant):
-            _read(part, out, drop_constant)
+        if part is None:
+            todo.pop()
+        elif not part.aside and not (drop_constant and part.constant):
+            todo.append(iter(part.parts))
+    return out
