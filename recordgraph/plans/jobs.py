@@ -87,11 +87,12 @@ def map_sequencefile(spark: SparkSession, src: str, dst: str, report_path: str |
     """Keyed JSON values to keyed Turtle in a compressed SequenceFile, error codes inline."""
     try:
         mapped = G.map_records(S.read_sequencefile(spark, src), body_col="body", id_col="key")
-        out = mapped.select("key", F.coalesce(F.col("error_code"), turtle_document(F.col("graph"))).alias("value"),
-                            F.col("error_code").isNotNull().alias("failed"))
-        n_records, n_failed = S.write_sequencefile(out, dst, flag_col="failed")
-        row = {"job": "job_sequencefile", "folder": None, "status": "Done", "n_records": n_records,
-               "n_mapped": n_records - n_failed, "n_failed": n_failed, "detail": ""}
+        mapped, obs = _counted(mapped, "job_sequencefile")
+        # Mapped and counted in one pass into a table: the SequenceFile writer goes over its first rows more than once.
+        table = new_scratch_path(spark, "mapped-pairs")
+        mapped.select("key", F.coalesce(F.col("error_code"), turtle_document(F.col("graph"))).alias("value")).write.parquet(table)
+        S.write_sequencefile(spark.read.parquet(table), dst)
+        row = _done("job_sequencefile", obs)
     except Exception as error:  # the run's outcome is reported, not raised
         row = _failure("job_sequencefile", error)
     append_report(spark, report_path, [row])

@@ -7,7 +7,6 @@ RDD and become a DataFrame with an explicit schema right away.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..operators.records import decode_records
@@ -61,20 +60,13 @@ def read_sequencefile(spark: SparkSession, path: str) -> DataFrame:
 
 
 def write_sequencefile(df: DataFrame, path: str, key_col: str = "key", value_col: str = "value",
-                       codec: str | None = DEFAULT_CODEC, flag_col: str | None = None) -> tuple[int, int]:
+                       codec: str | None = DEFAULT_CODEC) -> None:
     """Write (key, value) pairs; text values become ``Text``, byte values ``BytesWritable``.
 
-    Compressed with ``codec``, by default Hadoop's ``DefaultCodec``. Returns how many pairs were written, and how many of them
-    have a true ``flag_col``, both counted by the tasks that write.
+    Compressed with ``codec``, by default Hadoop's ``DefaultCodec``. The first rows are computed twice, as Hadoop's
+    writer asks for their types first.
     """
     ship_code(df.sparkSession)
-    context = df.sparkSession.sparkContext
-    written, flagged = context.accumulator(0), context.accumulator(0)
-
-    def pair(row):
-        written.add(1)
-        flagged.add(int(bool(row[2])))
-        return row[0], bytearray(row[1]) if isinstance(row[1], (bytes, bytearray)) else row[1]
-
-    df.select(key_col, value_col, F.col(flag_col) if flag_col else F.lit(False)).rdd.map(pair).saveAsSequenceFile(path, codec)
-    return written.value, flagged.value
+    pairs = df.select(key_col, value_col).rdd.map(
+        lambda r: (r[0], bytearray(r[1]) if isinstance(r[1], (bytes, bytearray)) else r[1]))
+    pairs.saveAsSequenceFile(path, codec)
