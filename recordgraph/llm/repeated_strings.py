@@ -27,6 +27,7 @@ from .windows import _BYTE, Runs, Texts, mix, window_starts
 STRING_BYTES = 400
 PARTS = (20, 1)  # strings in a part of a group, at each division
 ROW = ["row", "sum"]
+GROUP = ["place", "anchor", "low", "high", "group", "times"]
 
 
 def first_least(values: np.ndarray, width: int) -> np.ndarray:
@@ -79,10 +80,14 @@ def _slices(length: int) -> Callable:
     """The bytes that each wanted group of a text spans."""
     def slices(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for text, groups in zip(batch["text"], batch["groups"], strict=True):
-                data = text.encode("utf-8", "surrogatepass")
-                found = pd.DataFrame.from_records(list(groups))
-                found["bytes"] = [data[p - h:p - l + length] for p, l, h in zip(found["place"], found["low"], found["high"], strict=True)]
+            at = 0
+            for texts in stretches(batch["text"], FRAME_CHARS):
+                rows, at = batch.iloc[at:at + len(texts)], at + len(texts)
+                data = [text.encode("utf-8", "surrogatepass") for text in texts]
+                of = np.repeat(np.arange(len(texts)), rows["place"].map(len))
+                found = pd.DataFrame({c: rows[c].to_numpy()[of] for c in ROW} | {c: np.concatenate(rows[c].tolist()) for c in GROUP})
+                starts, ends = found["place"] - found["high"], found["place"] - found["low"] + length
+                found["bytes"] = [data[i][a:b] for i, a, b in zip(of.tolist(), starts.tolist(), ends.tolist(), strict=True)]
                 yield found
     return slices
 
@@ -122,9 +127,9 @@ def repeated_spans(docs: DataFrame, length: int) -> DataFrame:
     again = found.join(groups.where("times > 1").select(*alike), alike)
     spans = [again.select(*ROW, "place", F.col("low").alias("from"), F.col("high").alias("to"))]
 
-    wanted = _contested(groups, ["anchor"]).groupBy(*ROW).agg(  # no more than a text's own anchors
-        F.collect_list(F.struct(*ROW, "place", "anchor", "low", "high", F.col("spanned").alias("group"), "times")).alias("groups"))
-    slices = scratch.keep(docs.join(wanted, ROW).select("text", "groups").mapInPandas(
+    wanted = _contested(groups, ["anchor"]).withColumnRenamed("spanned", "group").groupBy(*ROW).agg(
+        F.collect_list(F.struct(*GROUP)).alias("groups"))  # no more than a text's own anchors
+    slices = scratch.keep(docs.join(wanted, ROW).select(*ROW, "text", *(f"groups.{c}" for c in GROUP)).mapInPandas(
         _slices(length), "row long, sum long, place long, anchor long, low int, high int, group long, times long, bytes binary"), "slices")
     whole = slices.select("anchor", "group", "times", "high", "bytes", F.col("low").alias("from"), F.col("high").alias("to"))
     for width in PARTS:
