@@ -1,8 +1,8 @@
-"""Removing passages that an earlier document already has, by relative Lempel-Ziv parsing.
+"""Removing passages that an earlier document already has.
 
-Documents are parsed against the windows of all earlier documents. A factor starts where a document continues like some
-indexed window and runs on greedily while it keeps doing so. Factors shorter than a window cannot arise, and
-windows across the boundary of two factors are looked up like any other, so that no repeated word is missed.
+Windows of words that also start in an earlier document are found by hash joins over the whole corpus. Each maximal run of words that
+such windows cover is one factor: a stretch that could be copied from earlier documents. Windows across the boundary of two factors
+are looked up like any other, so that no repeated word is missed.
 """
 
 from __future__ import annotations
