@@ -6,7 +6,8 @@ among its terms, until no label changes. The result is exact: every key
 ends with the smallest key of its component. Each round is two grouped
 minimums, which Spark aggregates partially before shuffling, so a term
 shared by a large share of keys costs one row per task. Lineage is cut
-with a reliable checkpoint every round.
+with a reliable checkpoint every round. Joins are merge joins: a broadcast
+would send edges or labels through the driver again in every round.
 """
 
 from __future__ import annotations
@@ -28,9 +29,9 @@ def connected_keys(edges: DataFrame, key: str = "key", term: str = "term") -> Da
     e = edges.select(F.col(key).alias("k"), F.col(term).alias("t")).distinct().checkpoint()
     labels = e.select("k").distinct().select("k", F.col("k").alias("label")).checkpoint()
     while True:
-        term_labels = e.join(labels, "k").groupBy("t").agg(F.min("label").alias("tl"))
-        proposed = e.join(term_labels, "t").groupBy("k").agg(F.min("tl").alias("tl"))
-        new = (labels.join(proposed, "k", "left")
+        term_labels = e.join(labels.hint("merge"), "k").groupBy("t").agg(F.min("label").alias("tl"))
+        proposed = e.join(term_labels.hint("merge"), "t").groupBy("k").agg(F.min("tl").alias("tl"))
+        new = (labels.join(proposed.hint("merge"), "k", "left")
                .select("k", "label", F.least("label", F.coalesce("tl", "label")).alias("new_label")))
         new = new.checkpoint()
         changed = new.where(F.col("new_label") < F.col("label")).limit(1).count()

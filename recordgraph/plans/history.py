@@ -98,4 +98,4 @@ def shared_iri_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("iri").isNotNull())
     groups = connected_keys(edges, key="record_key", term="iri")
     sizes = groups.groupBy("group_key").agg(F.count(F.lit(1)).alias("group_size"))
-    return groups.join(sizes, "group_key").select("record_key", "group_key", "group_size")
+    return groups.join(sizes.hint("merge"), "group_key").select("record_key", "group_key", "group_size")

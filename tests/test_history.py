@@ -143,3 +143,14 @@ def test_previous_versions_split_a_hot_key(spark):
     assert all(got[("hot", i)] == f"v{i - 1}" for i in range(1, 200))
     assert got[("b", 2)] == "y"
     assert len(got) == len(rows)
+
+
+def test_connected_keys_send_no_table_through_the_driver(spark):
+    from recordgraph.operators.components import connected_keys
+    edges = spark.createDataFrame([(f"k{i:02d}", f"t{j}") for i in range(12) for j in (i, i + 1) if i != 6], "key string, term string")
+    spark.conf.set("spark.sql.maxBroadcastTableSize", "1")  # any broadcast fails
+    try:
+        got = {r.key: r.group_key for r in connected_keys(edges).collect()}
+    finally:
+        spark.conf.unset("spark.sql.maxBroadcastTableSize")
+    assert got == {f"k{i:02d}": "k00" if i < 6 else "k07" for i in range(12) if i != 6}
