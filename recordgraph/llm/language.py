@@ -32,7 +32,7 @@ LONGEST_PIECE = 12
 UNKNOWN = 1e-6
 SMOOTHING = 0.1
 WORDS_HELD = 400_000
-FRAME_CHARS = 4_000_000
+FRAME_CHARS = 1_000_000
 _BASE = np.uint64(1_000_003)
 
 
