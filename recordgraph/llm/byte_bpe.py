@@ -162,7 +162,7 @@ def encode(docs: DataFrame, text_col: str = "text", ranks: bytes | None = None)
     @F.pandas_udf("binary")
     def token_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         bpe = encoder(vocabulary.value)
-        for batch in batches:
+        for batch in bpe.memo.each(batches):
             for texts in stretches(batch, FRAME_CHARS):
                 yield pd.Series(bpe.encode_all([t or "" for t in texts]), dtype=object)
 

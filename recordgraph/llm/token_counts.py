@@ -105,7 +105,7 @@ def count_tokens(docs: DataFrame, text_col: str = "text", definition: str | None
     @F.pandas_udf("long")
     def n_tokens(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         tokens = counter(shared.value)
-        for batch in batches:
+        for batch in tokens.memo.each(batches):
             for texts in stretches(batch, FRAME_CHARS):
                 yield pd.Series(tokens.count([t or "" for t in texts]))
 
